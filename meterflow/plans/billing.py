@@ -16,7 +16,7 @@ from meterflow.sources.landed import LandedTables
 BACKFILL_DATES = ("2024-12-01", "2025-01-01", "2025-02-01")
 
 
-def outcomes(spark: SparkSession, root: str, ref_dates, net30=(), assistant_period="prior",
+def _outcomes(spark: SparkSession, root: str, ref_dates, net30=(), assistant_period="prior",
              with_minutes=True, **items) -> DataFrame:
     t = LandedTables(spark, root)
     clients = client_scope(t.tenant_registry)
@@ -31,19 +31,19 @@ def _ref_of_run_month(run_month) -> dt.date:
 
 def monthly_billing(spark: SparkSession, root: str, ref_date="2025-01-01", net30=()) -> DataFrame:
     """One billing outcome per in-scope client: minutes, overage, amounts and dates, or a reject reason."""
-    return outcomes(spark, root, [ref_date], net30).select(*inv.MONTHLY_BILLING_COLUMNS)
+    return _outcomes(spark, root, [ref_date], net30).select(*inv.MONTHLY_BILLING_COLUMNS)
 
 
 def billing_backfill(spark: SparkSession, root: str, ref_dates=BACKFILL_DATES) -> DataFrame:
     """The monthly billing outcome of several past months computed in one job."""
-    return outcomes(spark, root, ref_dates).select(
+    return _outcomes(spark, root, ref_dates).select(
         "client_number", "period", "status", "reject_reason", "billable_minutes", "overage_minutes",
         "invoice_total")
 
 
 def billing_rejects(spark: SparkSession, root: str, run_month="2025-02-01") -> DataFrame:
     """In-scope clients the run cannot invoice, with the first failing reason."""
-    return inv.billing_rejects(outcomes(spark, root, [_ref_of_run_month(run_month)], with_minutes=False))
+    return inv.billing_rejects(_outcomes(spark, root, [_ref_of_run_month(run_month)], with_minutes=False))
 
 
 def invoice_dates(spark: SparkSession, root: str, run_month="2025-02-01", net30=("10042",)) -> DataFrame:
@@ -56,19 +56,19 @@ def invoice_dates(spark: SparkSession, root: str, run_month="2025-02-01", net30=
 def invoice_lines(spark: SparkSession, root: str, ref_date="2025-01-01", base_item="base",
                   overage_item="overage") -> DataFrame:
     """Invoice lines of every billed client."""
-    return inv.invoice_lines(outcomes(spark, root, [ref_date], base_item=base_item, overage_item=overage_item))
+    return inv.invoice_lines(_outcomes(spark, root, [ref_date], base_item=base_item, overage_item=overage_item))
 
 
 def invoice_documents(spark: SparkSession, root: str, ref_date="2025-01-01") -> DataFrame:
     """One nested invoice document per billed client."""
-    return inv.invoice_documents(outcomes(spark, root, [ref_date]))
+    return inv.invoice_documents(_outcomes(spark, root, [ref_date]))
 
 
 def overage_charges(spark: SparkSession, root: str, ref_date="2025-01-01") -> DataFrame:
     """Overage minutes and cost per contracted client."""
-    return inv.overage_charges(outcomes(spark, root, [ref_date]))
+    return inv.overage_charges(_outcomes(spark, root, [ref_date]))
 
 
 def crm_usage_writeback(spark: SparkSession, root: str, ref_date="2025-01-01") -> DataFrame:
     """CRM prior-month and lifetime counter updates per contracted client."""
-    return inv.crm_usage_writeback(outcomes(spark, root, [ref_date]))
+    return inv.crm_usage_writeback(_outcomes(spark, root, [ref_date]))
