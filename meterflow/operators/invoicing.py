@@ -278,3 +278,38 @@ def invoice_dates(terms: DataFrame, run_month: dt.date, net30: Sequence[str] = (
         txn.alias("txn_date"), due_day(txn, F.col("client_number"), net30).alias("due_date"),
         service_end(txn).alias("service_end"),
         F.when(txn.isNull(), F.lit("bad_bill_day")).alias("reason"))
+
+
+def billing_actions(outcomes: DataFrame) -> DataFrame:
+    """Outbound actions of a billing run: invoice creation and the two CRM counter updates.
+
+    Rejected clients with a CRM task still get their counters updated.
+    """
+    invoices = outcomes.where(F.col("status") == "billed").select(
+        F.lit("create_invoice").alias("action"), "client_number", "period",
+        F.col("invoice_total").cast("string").alias("value"))
+    matched = outcomes.where(F.col("matched"))
+    prior = matched.select(F.lit("set_prior_month").alias("action"), "client_number", "period",
+                           F.col("billable_minutes").cast("string").alias("value"))
+    lifetime = matched.select(
+        F.lit("set_lifetime").alias("action"), "client_number", "period",
+        (F.coalesce("lifetime_minutes", F.lit(0)) + F.col("billable_minutes")).cast("string").alias("value"))
+    return invoices.unionByName(prior).unionByName(lifetime)
+
+
+def period_minutes(outcomes: DataFrame) -> DataFrame:
+    """(client_number, period, period_minutes, opening) of clients with a CRM task."""
+    return outcomes.where(F.col("matched")).select(
+        "client_number", "period", F.col("billable_minutes").alias("period_minutes"),
+        F.coalesce("lifetime_minutes", F.lit(0)).cast("bigint").alias("opening"))
+
+
+def lifetime_usage(counters: DataFrame) -> DataFrame:
+    """Running lifetime minutes per client: opening counter plus every period up to this one."""
+    from pyspark.sql import Window
+    w = (Window.partitionBy("client_number").orderBy("period")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return counters.select(
+        "client_number", "period", "period_minutes", "opening",
+        (F.col("opening") + F.sum("period_minutes").over(w)).cast("bigint").alias("lifetime"),
+        F.col("period_minutes").alias("prior_month"))

@@ -200,3 +200,17 @@ def csv_usage_by_month(usage_exports: DataFrame) -> DataFrame:
                  F.count_distinct("process_id").alias("processes"),
                  F.coalesce(F.sum("total_run_minutes"), F.lit(0)).cast("bigint").alias("total_minutes"),
                  F.coalesce(F.sum("on_demand_run_minutes"), F.lit(0)).cast("bigint").alias("on_demand_minutes")))
+
+
+def run_log_rows(process_runs: DataFrame, step_runs: DataFrame, registry: DataFrame,
+                 workspaces: DataFrame) -> DataFrame:
+    """One log row per distinct unattended run with a start time: tenant, workspace, process, minutes."""
+    runs = metered_process_runs(process_runs, step_runs).where(F.col("started_at").isNotNull())
+    tenants = registry.where(F.col("workspace_id").isNotNull()).select(
+        "workspace_id", "client_number", "organization_id")
+    ws = workspaces.select("workspace_id", F.col("organization.name").alias("client_name"),
+                           F.col("name").alias("workspace_name"))
+    return (runs.join(tenants, "workspace_id", "left").join(ws, "workspace_id", "left")
+            .select("run_id", F.to_date("started_at").alias("date_created"), "organization_id", "client_number",
+                    "client_name", "workspace_id", "workspace_name", "process_id", "process_name", "run_number",
+                    "minutes"))

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from meterflow.functions.periods import BillingPeriod, add_months, as_date
 from meterflow.operators import invoicing as inv
 from meterflow.operators.contracts import client_contract_join
+from meterflow.operators.metering import assistant_run_export, unattended_usage_export
+from meterflow.operators.reports import run_detail
 from meterflow.operators.scope import client_scope
+from meterflow.session import join_path, work_dir
+from meterflow.sinks.exports import export_file_name, write_client_export
+from meterflow.sinks.outbox import Outbox
+from meterflow.sinks.snapshots import SnapshotTable
 from meterflow.sources.landed import LandedTables
 
 BACKFILL_DATES = ("2024-12-01", "2025-01-01", "2025-02-01")
@@ -72,3 +78,67 @@ def overage_charges(spark: SparkSession, root: str, ref_date="2025-01-01") -> Da
 def crm_usage_writeback(spark: SparkSession, root: str, ref_date="2025-01-01") -> DataFrame:
     """CRM prior-month and lifetime counter updates per contracted client."""
     return inv.crm_usage_writeback(_outcomes(spark, root, [ref_date]))
+
+
+def lifetime_usage(spark: SparkSession, root: str, ref_dates=BACKFILL_DATES, store: str | None = None) -> DataFrame:
+    """Running lifetime usage per contracted client, one row per billed period.
+
+    Period minutes are kept in a counter table keyed by (client, period):
+    recording a period again replaces its row, so a rerun never adds a month
+    twice. Lifetime is the CRM opening counter plus the running sum.
+    """
+    table = SnapshotTable(spark, join_path(store or work_dir(spark, "counters"), "period_minutes"))
+    fresh = inv.period_minutes(_outcomes(spark, root, ref_dates))
+    current = table.read(fresh.schema)
+    if current is not None:
+        fresh = current.join(fresh.select("client_number", "period"), ["client_number", "period"],
+                             "left_anti").unionByName(fresh)
+    return inv.lifetime_usage(table.publish(fresh))
+
+
+def outbox_sink(spark: SparkSession, root: str, ref_date="2025-01-01", out_dir: str | None = None) -> DataFrame:
+    """Record the period's invoice and CRM actions once per (action, client, period); return the period's outbox.
+
+    Report attachments are queued separately, and only for clients that get
+    an invoice and have report rows.
+    """
+    period = BillingPeriod.of(ref_date)
+    out = out_dir or work_dir(spark, "billing_outbox")
+    outcome = _outcomes(spark, root, [period.ref_date])
+    actions = inv.billing_actions(outcome)
+    box = Outbox(spark, join_path(out, "actions"), ["action", "client_number", "period"], ["period"])
+    box.append(actions)
+    t = LandedTables(spark, root)
+    detail = run_detail(client_scope(t.tenant_registry), t.process_runs, t.step_runs, t.assistant_runs, period)
+    reports = detail.select("client_number").distinct()
+    attach = (outcome.where(F.col("status") == "billed").join(reports, "client_number", "left_semi")
+              .select(F.lit("attach_report").alias("action"), "client_number", "period",
+                      F.concat_ws("_", "client_number", F.lit("report"), "period").alias("value")))
+    Outbox(spark, join_path(out, "attachments"), ["action", "client_number", "period"], ["period"]).append(attach)
+    written = box.read(box.keyed(actions).schema)
+    return (written.where(F.col("period") == period.minutes_label)
+            .select("action", "client_number", "period", "value", "idempotency_key"))
+
+
+def client_export_sink(spark: SparkSession, root: str, ref_date="2025-01-01", out_dir: str | None = None) -> DataFrame:
+    """Write each in-scope client's assistant-run and usage-line exports for the month; return the manifest."""
+    period = BillingPeriod.of(ref_date)
+    month = period.minutes_label
+    t = LandedTables(spark, root)
+    clients = client_scope(t.tenant_registry)
+    out = out_dir or work_dir(spark, "client_exports")
+    kinds = {
+        "assistant_processes": assistant_run_export(clients, t.workspace_info, t.assistant_runs, period),
+        "unattended_processes": unattended_usage_export(clients, t.usage_exports, period),
+    }
+    manifests = []
+    for kind, rows in kinds.items():
+        path = write_client_export(rows, out, kind, month)
+        schema = rows.withColumn("month", F.lit(month)).schema
+        written = (spark.read.schema(schema).parquet(path).where(F.col("month") == month)
+                   .groupBy(F.col("client_number").cast("string").alias("client_number")).agg(F.count("*").alias("n")))
+        manifests.append(clients.select("client_number").join(written, "client_number", "left").select(
+            "client_number", F.lit(kind).alias("kind"),
+            export_file_name(F.col("client_number"), kind, month).alias("file_name"),
+            F.coalesce("n", F.lit(0)).cast("bigint").alias("rows")))
+    return manifests[0].unionByName(manifests[1])

@@ -65,3 +65,14 @@ def csv_usage_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Minutes per organization and usage month over all landed usage files."""
     t = LandedTables(spark, root)
     return m.csv_usage_by_month(t.usage_exports)
+
+
+def run_log_append(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
+    """Append one row per unattended run to the run log (created when absent); return the log."""
+    from meterflow.session import work_dir
+    from meterflow.sinks.run_log import RUN_LOG_COLUMNS, append_run_log, read_run_log
+    t = LandedTables(spark, root)
+    rows = m.run_log_rows(t.process_runs, t.step_runs, t.tenant_registry, t.workspace_info)
+    path = log_path or work_dir(spark, "run_log")
+    append_run_log(rows, path)
+    return read_run_log(spark, path, rows.select(*RUN_LOG_COLUMNS).schema)
