@@ -16,9 +16,9 @@ PREFIX = "prefix"
 
 
 def catalog_prefixes(catalog: DataFrame, parent: str, name: str, item: str) -> DataFrame:
-    """(parent, prefix, item) for every prefix of every catalog name."""
-    named = catalog.where(F.col(name).isNotNull() & (F.length(name) > 0))
-    return (named.select(parent, item, name, F.explode(F.sequence(F.lit(1), F.length(name))).alias("_n"))
+    """(parent, prefix, item) for every prefix of every catalog name, the empty one included."""
+    named = catalog.where(F.col(name).isNotNull())
+    return (named.select(parent, item, name, F.explode(F.sequence(F.lit(0), F.length(name))).alias("_n"))
             .select(parent, F.substring(F.col(name), F.lit(1), F.col("_n")).alias("key"), item))
 
 

@@ -10,6 +10,7 @@ Markdown code fences, which are stripped.
 from __future__ import annotations
 
 import html
+import re
 from collections.abc import Callable
 
 import pandas as pd
@@ -45,7 +46,7 @@ def offline_summarizer(prompts: pd.Series, style: str) -> pd.Series:
     without network access.
     """
     def one(prompt: str) -> str:
-        lines = [l for l in prompt.split("\n") if l.startswith("PR #")]
+        lines = [" ".join(("PR #" + chunk).split()) for chunk in re.split(r"(?m)^PR #", prompt)[1:]]
         if style == "html":
             return "```html\n<ul>" + "".join(f"<li>{html.escape(l)}</li>" for l in lines) + "</ul>\n```"
         return "```markdown\n" + "\n".join(f"- {l}" for l in lines) + "\n```"

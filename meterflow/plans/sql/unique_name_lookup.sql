@@ -1,6 +1,6 @@
 -- Run process names resolved against the 2025-02-03 catalog, exactly and by literal prefix.
 WITH cat AS (SELECT DISTINCT workspace_id, id, name FROM process_listings
-             WHERE snapshot_at = TIMESTAMPTZ '2025-02-03 06:00:00+00' AND name IS NOT NULL AND name <> ''),
+             WHERE snapshot_at = TIMESTAMPTZ '2025-02-03 06:00:00+00' AND name IS NOT NULL),
 req AS (SELECT DISTINCT workspace_id, process.name AS name FROM process_runs WHERE process.name IS NOT NULL),
 modes(mode) AS (VALUES ('exact'), ('prefix')),
 m AS (SELECT r.workspace_id, r.name, mo.mode, count(DISTINCT c.id) AS n, min(c.id) AS sole_id
