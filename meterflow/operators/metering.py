@@ -18,8 +18,18 @@ from meterflow.functions.periods import BillingPeriod, in_window
 
 
 def distinct_rows(df: DataFrame, *keys: str) -> DataFrame:
-    """One row per key for tables whose repeated keys are identical copies."""
-    return df.dropDuplicates(list(keys))
+    """One row per key for tables whose repeated keys are identical copies.
+
+    Because copies agree in every column, removing duplicate rows over the
+    projected columns (which must include the key) is the same as keeping
+    one row per key. It groups on the columns themselves, so it runs as a
+    hash aggregate with map-side partial dedup rather than the sort-based
+    aggregate that picking a first value per key would need.
+    """
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} must be projected before deduplication")
+    return df.distinct()
 
 
 # ---------------------------------------------------------------- unattended
@@ -68,7 +78,8 @@ def metered_process_runs(process_runs: DataFrame, step_runs: DataFrame,
 
 def assistant_runs_in(assistant_runs: DataFrame, bounds) -> DataFrame:
     """Distinct assistant runs started within `bounds`, with per-run minutes (null duration -> null)."""
-    runs = distinct_rows(assistant_runs.where(in_window("started_at", bounds)), "id")
+    runs = distinct_rows(assistant_runs.where(in_window("started_at", bounds))
+                         .select("id", "started_at", "duration", "assistant", "workspace_id", "state"), "id")
     return runs.withColumn("minutes", minutes_of("duration"))
 
 

@@ -49,14 +49,14 @@ def run_landing_validation(process_runs: DataFrame, assistant_runs: DataFrame, r
     """Each distinct run with the first reason it cannot be used, or none."""
     known = registry.where(F.col("workspace_id").isNotNull()).select("workspace_id").distinct() \
         .withColumn("known", F.lit(True))
-    unattended = distinct_rows(process_runs, "id").select(
+    unattended = distinct_rows(process_runs.select(
         F.lit("unattended").alias("kind"), F.col("id").alias("run_id"), "workspace_id",
         F.col("started_at").isNull().alias("null_start"), F.lit(False).alias("null_duration"),
-        F.col("process.id").isNull().alias("no_process"))
-    assistant = distinct_rows(assistant_runs, "id").select(
+        F.col("process.id").isNull().alias("no_process")), "run_id")
+    assistant = distinct_rows(assistant_runs.select(
         F.lit("assistant").alias("kind"), F.col("id").alias("run_id"), "workspace_id",
         F.col("started_at").isNull().alias("null_start"), F.col("duration").isNull().alias("null_duration"),
-        (F.col("assistant").isNull() | F.col("assistant.id").isNull()).alias("no_process"))
+        (F.col("assistant").isNull() | F.col("assistant.id").isNull()).alias("no_process")), "run_id")
     runs = unattended.unionByName(assistant).join(known, "workspace_id", "left")
     reason = (F.when(F.col("null_start"), F.lit("null_start"))
               .when(F.col("null_duration"), F.lit("null_duration"))
@@ -70,7 +70,8 @@ def unmatched_usage_lines(usage_exports: DataFrame, registry: DataFrame) -> Data
     """Usage lines no registered, in-scope tenant can be billed for, with the first failing reason."""
     orgs = (registry.where(F.col("organization_id").isNotNull())
             .groupBy("organization_id").agg(F.max(in_scope("client_number")).alias("any_in_scope")))
-    lines = distinct_rows(usage_exports, "source_file", "line_no").join(orgs, "organization_id", "left")
+    lines = distinct_rows(usage_exports.select("source_file", "line_no", "organization_id", "total_run_minutes"),
+                          "source_file", "line_no").join(orgs, "organization_id", "left")
     reason = (F.when(F.col("any_in_scope").isNull(), F.lit("unknown_organization"))
               .when(~F.col("any_in_scope"), F.lit("out_of_scope"))
               .when(F.col("total_run_minutes").isNull(), F.lit("null_minutes")))
