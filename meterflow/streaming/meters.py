@@ -1,12 +1,12 @@
 """Streaming meters: assistant minutes as runs land, unattended minutes as steps land.
 
-Assistant runs carry their landing time, so repeated rows are dropped with
-`dropDuplicatesWithinWatermark` on `landed_at`: state for an id lives only as
-long as a copy can still arrive. Step rows carry no time, so their ids are
-deduplicated with unbounded state (use the RocksDB state store provider at
-scale). Each micro-batch writes its partial sums under batch_id=<n>; the
-current figures are the sum over all batches, so a replayed batch overwrites
-its own partition and nothing is counted twice.
+A run or step id counts once however often it lands. Ids are deduplicated in
+the stream's state store with no watermark, so a copy that arrives out of
+landing order is still recognised and no first arrival is ever dropped as
+late (use the RocksDB state store provider when the id count is large).
+Each micro-batch writes its partial sums under batch_id=<n>; the current
+figures are the sum over all batches, so a replayed batch overwrites its own
+partition and nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -37,12 +37,11 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def start_assistant_meter(spark: SparkSession, source: str, state: str, checkpoint: str,
-                          files_per_batch: int = 1, copy_delay: str = "1 day",
-                          available_now: bool = True) -> StreamingQuery:
+                          files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Meter assistant runs landing under `source` (Parquet files, in landing order)."""
     runs = (spark.readStream.schema(ASSISTANT_RUNS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-            .withWatermark("landed_at", copy_delay)
-            .dropDuplicatesWithinWatermark(["id"]))
+            .select("id", "workspace_id", "started_at", "duration")
+            .dropDuplicates(["id"]))
     partials = join_path(state, "partials")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -67,6 +66,7 @@ def start_step_meter(spark: SparkSession, source: str, state: str, checkpoint: s
                      available_now: bool = True) -> StreamingQuery:
     """Meter unattended runs from step rows landing under `source`; each step id counts once."""
     steps = (spark.readStream.schema(STEP_RUNS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+             .select("id", "process_run_id", "duration")
              .dropDuplicates(["id"]))
     partials = join_path(state, "partials")
 
