@@ -132,6 +132,13 @@ def usage_lines(usage_exports: DataFrame, source_file: str | None = None) -> Dat
     return distinct_rows(df, "source_file", "line_no")
 
 
+def usage_minutes_by_organization(lines: DataFrame) -> DataFrame:
+    """Per organization: summed total minutes (nulls as 0) and line count."""
+    return (lines.groupBy("organization_id")
+            .agg(F.coalesce(F.sum("total_run_minutes"), F.lit(0)).cast("bigint").alias("minutes"),
+                 F.count("*").alias("lines")))
+
+
 def usage_by_organization(lines: DataFrame) -> DataFrame:
     """Per organization: summed total minutes (nulls as 0) and the name on its lowest line."""
     return (lines.groupBy("organization_id")
@@ -173,7 +180,8 @@ def billable_minutes(clients: DataFrame, usage_exports: DataFrame, assistant_run
     """
     if assistant_period not in ("prior", "current"):
         raise ValueError("assistant_period must be 'prior' or 'current'")
-    per_org = usage_by_organization(usage_lines(usage_exports, period.usage_file))
+    per_org = usage_minutes_by_organization(usage_lines(usage_exports.select(
+        "source_file", "line_no", "organization_id", "total_run_minutes"), period.usage_file))
     per_ws = assistant_minutes(assistant_runs, period, assistant_period)
     return (clients.select("client_number", "organization_id", "workspace_id")
             .join(per_org.select("organization_id", F.col("minutes").alias("csv")), "organization_id", "left")

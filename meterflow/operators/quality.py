@@ -83,9 +83,11 @@ def late_run_audit(process_runs: DataFrame, step_runs: DataFrame, assistant_runs
                    grace_days: int = 2) -> DataFrame:
     """Runs that first landed after their month closed (month end plus grace), with their minutes."""
     def first_landing(df: DataFrame, extra: list[str]) -> DataFrame:
+        # Copies of a run agree in every column, so grouping on the run's own
+        # columns keeps one row per id and a hash aggregate can take the earliest landing.
         return (df.where(F.col("started_at").isNotNull())
-                .groupBy("id").agg(F.min("landed_at").alias("landed_at"),
-                                   *[F.first(c).alias(c) for c in ["workspace_id", "started_at", *extra]]))
+                .groupBy("id", "workspace_id", "started_at", *extra)
+                .agg(F.min("landed_at").alias("landed_at")))
 
     def late(df: DataFrame) -> DataFrame:
         month_start = F.trunc(F.to_date("started_at"), "month")
