@@ -16,12 +16,12 @@ AS_OF = "2025-01-15"
 
 def daily_invoice_register(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """The day's invoices in the register's seven columns."""
-    return dp.daily_invoice_register(LandedTables(spark, root).ledger_invoices, as_of_date(as_of))
+    return dp.daily_invoice_register(LandedTables(spark, root).ledger_invoices, as_date(as_of))
 
 
 def invoice_disposition(spark: SparkSession, root: str, as_of=AS_OF, excluded=()) -> DataFrame:
     """Each of the day's invoices with its dispatch status."""
-    return dp.invoice_disposition(LandedTables(spark, root).ledger_invoices, as_of_date(as_of), excluded)
+    return dp.invoice_disposition(LandedTables(spark, root).ledger_invoices, as_date(as_of), excluded)
 
 
 def invoice_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +39,7 @@ def daily_dispatch(spark: SparkSession, root: str, as_of=AS_OF, excluded=(), out
 
     Returns the day's register with each invoice's status.
     """
-    day = as_of_date(as_of)
+    day = as_date(as_of)
     invoices = LandedTables(spark, root).ledger_invoices
     register = dp.dispatch_register(invoices, day, excluded)
     out = out_dir or work_dir(spark, "dispatch")
@@ -57,7 +57,3 @@ def daily_dispatch(spark: SparkSession, root: str, as_of=AS_OF, excluded=(), out
         "html")
     Outbox(spark, join_path(out, "mail"), ["action", "as_of"]).append(message)
     return register.select("id", "invoice_num", "name", "invoice_date", "invoice_due", "amount", "status")
-
-
-def as_of_date(value):
-    return as_date(value)
