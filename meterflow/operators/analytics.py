@@ -93,3 +93,42 @@ def unattended_source_reconciliation(clients: DataFrame, usage_exports: DataFram
                     F.coalesce("csv_minutes", F.lit(0)).cast("bigint").alias("csv_minutes"),
                     F.coalesce("step_minutes", F.lit(0)).cast("bigint").alias("step_minutes"))
             .withColumn("difference", F.col("csv_minutes") - F.col("step_minutes")))
+
+
+def workspace_daily_activity(process_runs: DataFrame, step_runs: DataFrame, assistant_runs: DataFrame) -> DataFrame:
+    """Runs, failed runs and metered minutes per workspace and UTC day, both run kinds together."""
+    unattended = (metered_process_runs(process_runs, step_runs).where(F.col("started_at").isNotNull())
+                  .join(distinct_rows(process_runs.select("id", "state"), "id")
+                        .withColumnRenamed("id", "run_id"), "run_id")
+                  .select("workspace_id", F.to_date("started_at").alias("day"), F.lit(1).alias("u"),
+                          F.lit(0).alias("a"), "state", "minutes"))
+    assistant = (distinct_rows(assistant_runs.where(F.col("started_at").isNotNull())
+                               .select("id", "workspace_id", "started_at", "state", "duration"), "id")
+                 .select("workspace_id", F.to_date("started_at").alias("day"), F.lit(0).alias("u"),
+                         F.lit(1).alias("a"), "state", F.coalesce(minutes_of("duration"), F.lit(0)).alias("minutes")))
+    runs = unattended.unionByName(assistant)
+    return (runs.groupBy("workspace_id", "day")
+            .agg(F.sum("u").cast("bigint").alias("unattended_runs"), F.sum("a").cast("bigint").alias("assistant_runs"),
+                 F.count_if(F.lower("state") == "failed").cast("bigint").alias("failed_runs"),
+                 F.sum("minutes").cast("bigint").alias("minutes")))
+
+
+def pr_review_latency(prs: DataFrame, reviews: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per repository and merge month: merged PRs, reviewed PRs and hours from first review to merge.
+
+    The first review is the earliest review by someone other than the author,
+    submitted no later than the merge.
+    """
+    authored = prs.select("repo", "number", "merged_at", F.col("user.login").alias("author"))
+    first = (reviews.where(F.col("submitted_at").isNotNull() & F.col("user.login").isNotNull())
+             .join(authored, ["repo", "number"])
+             .where((F.col("user.login") != F.col("author")) & (F.col("submitted_at") <= F.col("merged_at")))
+             .groupBy("repo", "number").agg(F.min("submitted_at").alias("first_review")))
+    hours = (F.unix_micros("merged_at") - F.unix_micros("first_review")) / F.lit(3600.0 * 1e6)
+    timed = authored.join(first, ["repo", "number"], "left").select(
+        "repo", F.date_format("merged_at", "yyyy-MM").alias("month"), hours.alias("hours"))
+    q = F.percentile_approx("hours", [0.5, 0.95], accuracy)
+    return (timed.groupBy("repo", "month")
+            .agg(F.count("*").alias("merged_prs"), F.count("hours").alias("reviewed_prs"), q.alias("q"))
+            .select("repo", "month", "merged_prs", "reviewed_prs", F.col("q")[0].alias("p50_hours"),
+                    F.col("q")[1].alias("p95_hours")))

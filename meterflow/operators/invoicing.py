@@ -68,12 +68,18 @@ def csv_minutes_by_period(usage_exports: DataFrame, ref_dates: Sequence[dt.date]
 
 
 def assistant_minutes_by_period(assistant_runs: DataFrame, ref_dates: Sequence[dt.date],
-                                assistant_period: str = "prior") -> DataFrame:
-    """(workspace_id, ref_date, assistant_minutes) for the assistant window of each period."""
+                                assistant_period: str = "prior", landed_by: dt.datetime | None = None) -> DataFrame:
+    """(workspace_id, ref_date, assistant_minutes) for the assistant window of each period.
+
+    With `landed_by`, only runs that had landed by then count (the bill as it
+    stood at that moment).
+    """
     shift = {"prior": 1, "current": 0}[assistant_period]
     starts = [add_months(d, -shift) for d in ref_dates]
     lo, hi = utc_midnight(min(starts)), utc_midnight(add_months(max(starts), 1))
     runs = assistant_runs.where((F.col("started_at") >= F.lit(lo)) & (F.col("started_at") < F.lit(hi)))
+    if landed_by is not None:
+        runs = runs.where(F.col("landed_at") <= F.lit(landed_by))
     runs = distinct_rows(runs.select("id", "workspace_id", "started_at", "duration"), "id")
     keyed = (runs.withColumn("ref_date", F.add_months(F.trunc(F.to_date("started_at"), "month"), shift))
              .where(F.col("ref_date").isin(list(ref_dates))))
@@ -82,10 +88,11 @@ def assistant_minutes_by_period(assistant_runs: DataFrame, ref_dates: Sequence[d
 
 
 def billable_by_period(clients: DataFrame, usage_exports: DataFrame, assistant_runs: DataFrame,
-                       ref_dates: Sequence[dt.date], assistant_period: str = "prior") -> DataFrame:
+                       ref_dates: Sequence[dt.date], assistant_period: str = "prior",
+                       landed_by: dt.datetime | None = None) -> DataFrame:
     """Per (client, ref_date): csv_minutes, assistant_minutes and billable_minutes (0 when no data)."""
     csv = csv_minutes_by_period(usage_exports, ref_dates)
-    asst = assistant_minutes_by_period(assistant_runs, ref_dates, assistant_period)
+    asst = assistant_minutes_by_period(assistant_runs, ref_dates, assistant_period, landed_by)
     cp = with_periods(clients.select("client_number", "organization_id", "workspace_id"), ref_dates)
     out = (cp.join(csv, ["organization_id", "ref_date"], "left")
            .join(asst, ["workspace_id", "ref_date"], "left")
@@ -127,7 +134,7 @@ def billing_outcomes(clients: DataFrame, usage_exports: DataFrame, assistant_run
                      crm_tasks: DataFrame, ledger_customers: DataFrame, ref_dates: Iterable,
                      net30: Sequence[str] = (), assistant_period: str = "prior",
                      base_item: str = "base", overage_item: str = "overage",
-                     with_minutes: bool = True) -> DataFrame:
+                     with_minutes: bool = True, landed_by: dt.datetime | None = None) -> DataFrame:
     """One wide row per (in-scope client, reference date) with everything a billing run produces.
 
     `clients` must already be the in-scope registry rows. With
@@ -137,7 +144,7 @@ def billing_outcomes(clients: DataFrame, usage_exports: DataFrame, assistant_run
     """
     dates = _dates(ref_dates)
     if with_minutes:
-        minutes = billable_by_period(clients, usage_exports, assistant_runs, dates, assistant_period)
+        minutes = billable_by_period(clients, usage_exports, assistant_runs, dates, assistant_period, landed_by)
     else:
         zero = F.lit(0).cast("bigint")
         minutes = with_periods(clients.select("client_number"), dates).select(
@@ -313,3 +320,16 @@ def lifetime_usage(counters: DataFrame) -> DataFrame:
         "client_number", "period", "period_minutes", "opening",
         (F.col("opening") + F.sum("period_minutes").over(w)).cast("bigint").alias("lifetime"),
         F.col("period_minutes").alias("prior_month"))
+
+
+def late_billing_adjustments(at_close: DataFrame, now: DataFrame) -> DataFrame:
+    """Billed clients whose invoice changes once runs that landed after the close are counted."""
+    before = at_close.select("client_number", F.col("billable_minutes").alias("minutes_at_close"),
+                             F.col("invoice_total").alias("total_at_close"))
+    after = now.where(F.col("status") == "billed").select(
+        "client_number", F.col("billable_minutes").alias("minutes_now"), F.col("invoice_total").alias("total_now"))
+    return (after.join(before, "client_number").where(F.col("minutes_now") != F.col("minutes_at_close"))
+            .select("client_number", "minutes_at_close", "minutes_now",
+                    (F.col("minutes_now") - F.col("minutes_at_close")).alias("late_minutes"),
+                    "total_at_close", "total_now",
+                    (F.col("total_now") - F.coalesce("total_at_close", F.lit(0))).cast(MONEY).alias("adjustment")))

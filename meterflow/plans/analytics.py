@@ -42,3 +42,16 @@ def unattended_source_reconciliation(spark: SparkSession, root: str, months=RECO
     t = LandedTables(spark, root)
     return a.unattended_source_reconciliation(client_scope(t.tenant_registry), t.usage_exports, t.process_runs,
                                               t.step_runs, [as_date(m) for m in months])
+
+
+def workspace_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Runs, failed runs and minutes per workspace and day over the whole history."""
+    t = LandedTables(spark, root)
+    return a.workspace_daily_activity(t.process_runs, t.step_runs, t.assistant_runs)
+
+
+def pr_review_latency(spark: SparkSession, root: str, branch: str = "main") -> DataFrame:
+    """Hours from first review to merge per repository and merge month."""
+    from meterflow.operators.digest import merged_prs
+    t = LandedTables(spark, root)
+    return a.pr_review_latency(merged_prs(t.pull_requests, branch), t.pr_reviews)

@@ -23,12 +23,12 @@ BACKFILL_DATES = ("2024-12-01", "2025-01-01", "2025-02-01")
 
 
 def _outcomes(spark: SparkSession, root: str, ref_dates, net30=(), assistant_period="prior",
-             with_minutes=True, **items) -> DataFrame:
+             with_minutes=True, landed_by=None, **items) -> DataFrame:
     t = LandedTables(spark, root)
     clients = client_scope(t.tenant_registry)
     return inv.billing_outcomes(clients, t.usage_exports, t.assistant_runs, t.crm_tasks, t.ledger_customers,
                                 ref_dates, net30=net30, assistant_period=assistant_period,
-                                with_minutes=with_minutes, **items)
+                                with_minutes=with_minutes, landed_by=landed_by, **items)
 
 
 def _ref_of_run_month(run_month) -> dt.date:
@@ -142,3 +142,16 @@ def client_export_sink(spark: SparkSession, root: str, ref_date="2025-01-01", ou
             export_file_name(F.col("client_number"), kind, month).alias("file_name"),
             F.coalesce("n", F.lit(0)).cast("bigint").alias("rows")))
     return manifests[0].unionByName(manifests[1])
+
+
+def late_billing_adjustments(spark: SparkSession, root: str, ref_date="2025-01-01", grace_days: int = 2) -> DataFrame:
+    """Invoice changes from assistant runs that landed after the metered month closed (month end + grace).
+
+    The bill at close counts only runs landed by the close; the current bill
+    counts every run. One row per billed client whose minutes differ.
+    """
+    period = BillingPeriod.of(ref_date)
+    close = dt.datetime.combine(period.prior_end, dt.time(), dt.timezone.utc) + dt.timedelta(days=grace_days)
+    at_close = _outcomes(spark, root, [period.ref_date], landed_by=close)
+    now = _outcomes(spark, root, [period.ref_date])
+    return inv.late_billing_adjustments(at_close, now)

@@ -104,3 +104,23 @@ def test_plans_run_no_python(spark):
     out = _outcomes(spark, [("t1", 1, contract_fields("10001"))], reg, {"10001": 150})
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_late_landed_runs_change_the_invoice(spark):
+    from meterflow.sources import schemas as S
+    from tests.frames import frame
+    reg = registry(spark, [("10001", "org1", "w1", True)])
+    lines = usage(spark, [("unattended_usage_2025-0.csv", 1, "org1", 100)])
+    # One December run landed on time, one landed a week after the month closed.
+    runs = frame(spark, S.ASSISTANT_RUNS, [
+        ("a", ts("2024-12-10T00:00:00"), 600.0, ("x", "Helper"), "w1", "completed", ts("2024-12-10T00:05:00")),
+        ("b", ts("2024-12-30T00:00:00"), 1860.0, ("x", "Helper"), "w1", "completed", ts("2025-01-08T00:00:00"))])
+    tasks = crm_tasks(spark, [("t1", 1, contract_fields("10001"))])
+    cust = customers(spark, [("1", "10001 - A", "a@x.example", 1)])
+    args = (client_scope(reg), lines, runs, tasks, cust, ["2025-01-01"])
+    close = dt.datetime(2025, 1, 3, tzinfo=dt.timezone.utc)
+    row = inv.late_billing_adjustments(inv.billing_outcomes(*args, landed_by=close),
+                                       inv.billing_outcomes(*args)).collect()[0]
+    assert (row["minutes_at_close"], row["minutes_now"], row["late_minutes"]) == (110, 141, 31)
+    assert (row["total_at_close"], row["total_now"], row["adjustment"]) == (
+        Decimal("1005.00"), Decimal("1020.50"), Decimal("15.50"))
