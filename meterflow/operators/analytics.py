@@ -97,9 +97,8 @@ def unattended_source_reconciliation(clients: DataFrame, usage_exports: DataFram
 
 def workspace_daily_activity(process_runs: DataFrame, step_runs: DataFrame, assistant_runs: DataFrame) -> DataFrame:
     """Runs, failed runs and metered minutes per workspace and UTC day, both run kinds together."""
-    unattended = (metered_process_runs(process_runs, step_runs).where(F.col("started_at").isNotNull())
-                  .join(distinct_rows(process_runs.select("id", "state"), "id")
-                        .withColumnRenamed("id", "run_id"), "run_id")
+    unattended = (metered_process_runs(process_runs, step_runs, extra=("state",))
+                  .where(F.col("started_at").isNotNull())
                   .select("workspace_id", F.to_date("started_at").alias("day"), F.lit(1).alias("u"),
                           F.lit(0).alias("a"), "state", "minutes"))
     assistant = (distinct_rows(assistant_runs.where(F.col("started_at").isNotNull())

@@ -34,14 +34,20 @@ def distinct_rows(df: DataFrame, *keys: str) -> DataFrame:
 
 # ---------------------------------------------------------------- unattended
 
-def step_minutes_by_run(step_runs: DataFrame) -> DataFrame:
+def step_minutes_by_run(step_runs: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Per process run id: counted steps and the sum of per-step rounded-up minutes.
 
     Rounding is per step: steps of 1, 60, 61 and 0 seconds give 4 minutes.
-    Steps with a null duration are skipped.
+    Steps with a null duration are skipped. When `runs` (a frame with the run
+    `id`) is given, steps are first semi-joined to those runs, so only the
+    steps of the runs being metered are deduplicated and summed; the planner
+    broadcasts the run ids when they are small and filters steps map-side.
     """
-    steps = distinct_rows(step_runs.select("id", "process_run_id", "duration"), "id")
-    return (steps.where(F.col("duration").isNotNull())
+    steps = step_runs.select("id", "process_run_id", "duration").where(F.col("duration").isNotNull())
+    if runs is not None:
+        wanted = runs.select(F.col("id").alias("process_run_id"))
+        steps = steps.join(wanted, "process_run_id", "left_semi")
+    return (distinct_rows(steps, "id")
             .groupBy("process_run_id")
             .agg(F.count("*").alias("steps"), F.sum(minutes_of("duration")).alias("minutes")))
 
@@ -56,30 +62,32 @@ def run_step_minutes(process_runs: DataFrame, step_runs: DataFrame) -> DataFrame
                     F.coalesce("minutes", F.lit(0)).cast("bigint").alias("minutes")))
 
 
-def metered_process_runs(process_runs: DataFrame, step_runs: DataFrame,
-                         bounds=None) -> DataFrame:
+def metered_process_runs(process_runs: DataFrame, step_runs: DataFrame, bounds=None,
+                         extra: tuple[str, ...] = ()) -> DataFrame:
     """Distinct unattended runs (optionally started within `bounds`) with their step minutes.
 
-    Columns: run_id, workspace_id, process_id, process_name, started_at, run_number, minutes.
+    Columns: run_id, workspace_id, process_id, process_name, started_at, minutes, plus `extra`
+    run columns. With `bounds`, only the steps of runs in the window are read into the meter.
     """
     runs = process_runs
     if bounds is not None:
         runs = runs.where(in_window("started_at", bounds))
-    runs = distinct_rows(runs.select("id", "workspace_id", "process", "started_at", "run_number"), "id")
-    per_run = step_minutes_by_run(step_runs)
+    runs = distinct_rows(runs.select("id", "workspace_id", F.col("process.id").alias("process_id"),
+                                     F.col("process.name").alias("process_name"), "started_at", *extra), "id")
+    per_run = step_minutes_by_run(step_runs, runs if bounds is not None else None)
     return (runs.join(per_run, runs["id"] == per_run["process_run_id"], "left")
-            .select(F.col("id").alias("run_id"), "workspace_id",
-                    F.col("process.id").alias("process_id"), F.col("process.name").alias("process_name"),
-                    "started_at", "run_number",
-                    F.coalesce("minutes", F.lit(0)).cast("bigint").alias("minutes")))
+            .select(F.col("id").alias("run_id"), "workspace_id", "process_id", "process_name", "started_at",
+                    *extra, F.coalesce("minutes", F.lit(0)).cast("bigint").alias("minutes")))
 
 
 # ----------------------------------------------------------------- assistant
 
-def assistant_runs_in(assistant_runs: DataFrame, bounds) -> DataFrame:
+ASSISTANT_COLUMNS = ("id", "started_at", "duration", "assistant", "workspace_id", "state")
+
+
+def assistant_runs_in(assistant_runs: DataFrame, bounds, columns=ASSISTANT_COLUMNS) -> DataFrame:
     """Distinct assistant runs started within `bounds`, with per-run minutes (null duration -> null)."""
-    runs = distinct_rows(assistant_runs.where(in_window("started_at", bounds))
-                         .select("id", "started_at", "duration", "assistant", "workspace_id", "state"), "id")
+    runs = distinct_rows(assistant_runs.where(in_window("started_at", bounds)).select(*columns), "id")
     return runs.withColumn("minutes", minutes_of("duration"))
 
 
@@ -89,7 +97,7 @@ def assistant_minutes(assistant_runs: DataFrame, period: BillingPeriod, which: s
     Every state counts; runs with a null duration are skipped here and listed
     by `assistant_run_rejects`.
     """
-    runs = assistant_runs_in(assistant_runs, period.window(which))
+    runs = assistant_runs_in(assistant_runs, period.window(which), ("id", "workspace_id", "duration"))
     return (runs.groupBy("workspace_id")
             .agg(F.count("minutes").alias("runs"),
                  F.coalesce(F.sum("minutes"), F.lit(0)).cast("bigint").alias("minutes")))
@@ -224,7 +232,7 @@ def csv_usage_by_month(usage_exports: DataFrame) -> DataFrame:
 def run_log_rows(process_runs: DataFrame, step_runs: DataFrame, registry: DataFrame,
                  workspaces: DataFrame) -> DataFrame:
     """One log row per distinct unattended run with a start time: tenant, workspace, process, minutes."""
-    runs = metered_process_runs(process_runs, step_runs).where(F.col("started_at").isNotNull())
+    runs = metered_process_runs(process_runs, step_runs, extra=("run_number",)).where(F.col("started_at").isNotNull())
     tenants = registry.where(F.col("workspace_id").isNotNull()).select(
         "workspace_id", "client_number", "organization_id")
     ws = workspaces.select("workspace_id", F.col("organization.name").alias("client_name"),

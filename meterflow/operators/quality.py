@@ -96,7 +96,7 @@ def late_run_audit(process_runs: DataFrame, step_runs: DataFrame, assistant_runs
                 .withColumn("month", F.date_format("started_at", "yyyy-MM")))
 
     unattended = late(first_landing(process_runs, []))
-    per_run = step_minutes_by_run(step_runs)
+    per_run = step_minutes_by_run(step_runs, unattended)
     unattended = (unattended.join(per_run, unattended["id"] == per_run["process_run_id"], "left")
                   .select("workspace_id", F.lit("unattended").alias("kind"), "month",
                           F.coalesce("minutes", F.lit(0)).alias("m")))
