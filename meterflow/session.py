@@ -54,7 +54,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     local = tempfile.mkdtemp(prefix="meterflow-work-")
     sc.setCheckpointDir(local)
-    sc._conf.set("spark.checkpoint.dir", local)
     return local
 
 
