@@ -63,3 +63,23 @@ def test_file_catalog_splits_paths(spark, scratch):
     assert got == [("finance", "Documents", "", "top.csv", "finance/Documents/top.csv"),
                    ("finance", "Documents", "2025/01", "report.csv", "finance/Documents/2025/01/report.csv"),
                    ("ops", "Shared", "a/b/c", "d.csv", "ops/Shared/a/b/c/d.csv")]
+
+
+def test_usage_folder_lands_in_the_table_shape(spark, scratch):
+    from meterflow.operators.metering import unattended_minutes
+    from meterflow.sources.usage_csv import read_usage_exports
+    header = ("Organization ID,Organization name,Process name,Process ID,"
+              "Process total run minutes used,Process On-demand run minutes used\n")
+    # Made-up monthly exports for two organizations.
+    files = {"unattended_usage_2025-0.csv": header + "o1,Acme,N,p1,10,0\no1,Acme ,W,p2,5,1\no2,Beta,N,p3,7,0\n",
+             "unattended_usage_2024-11.csv": header + "o1,Acme,N,p1,99,0\n"}
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    landed = read_usage_exports(spark, scratch)
+    got = sorted((r["source_file"], r["line_no"], r["organization_id"], r["total_run_minutes"]) for r in landed.collect())
+    assert got == [("unattended_usage_2024-11.csv", 1, "o1", 99), ("unattended_usage_2025-0.csv", 1, "o1", 10),
+                   ("unattended_usage_2025-0.csv", 2, "o1", 5), ("unattended_usage_2025-0.csv", 3, "o2", 7)]
+    clients = registry(spark, [("10001", "o1", "w1", True)]).select("client_number", "organization_id")
+    row = unattended_minutes(clients, landed, BillingPeriod.of("2025-01-01")).collect()[0]
+    assert (row["minutes"], row["organization_name"]) == (15, "Acme")
