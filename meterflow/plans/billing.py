@@ -11,13 +11,16 @@ from meterflow.functions.periods import BillingPeriod, add_months, as_date
 from meterflow.operators import invoicing as inv
 from meterflow.operators.contracts import client_contract_join
 from meterflow.operators.metering import assistant_run_export, unattended_usage_export
+from meterflow.operators import reports as rep
 from meterflow.operators.reports import run_detail
 from meterflow.operators.scope import client_scope
 from meterflow.session import join_path, work_dir
 from meterflow.sinks.exports import export_file_name, write_client_export
 from meterflow.sinks.outbox import Outbox
 from meterflow.sinks.snapshots import SnapshotTable
+from meterflow.sinks.tables import write_period_table
 from meterflow.sources.landed import LandedTables
+from meterflow.sources.usage_csv import usage_csv_scan as scan_usage
 
 BACKFILL_DATES = ("2024-12-01", "2025-01-01", "2025-02-01")
 
@@ -35,9 +38,44 @@ def _ref_of_run_month(run_month) -> dt.date:
     return add_months(as_date(run_month).replace(day=1), -1)
 
 
-def monthly_billing(spark: SparkSession, root: str, ref_date="2025-01-01", net30=()) -> DataFrame:
-    """One billing outcome per in-scope client: minutes, overage, amounts and dates, or a reject reason."""
-    return _outcomes(spark, root, [ref_date], net30).select(*inv.MONTHLY_BILLING_COLUMNS)
+def monthly_billing(spark: SparkSession, root: str, ref_date="2025-01-01", net30=(),
+                    out_dir: str | None = None) -> DataFrame:
+    """The monthly billing run: one outcome per in-scope client, with every effect recorded once.
+
+    Reads the month's usage export (by its zero-based file name; a missing
+    file stops the run), bills all clients at once and writes, under
+    `out_dir`: the outcomes and the rejects with their reasons, the invoice
+    documents and the CRM counter updates to the outbox (once per client and
+    month), report attachments, the four report tables and the per-client
+    exports. Rejected clients never stop the others, and a rerun of the same
+    month adds nothing new. Returns the outcomes as written.
+    """
+    period = BillingPeriod.of(ref_date)
+    label = period.minutes_label
+    t = LandedTables(spark, root)
+    scan_usage(t.usage_exports, period)
+    out = out_dir or work_dir(spark, "billing_run")
+    clients = client_scope(t.tenant_registry)
+    wide = inv.billing_outcomes(clients, t.usage_exports, t.assistant_runs, t.crm_tasks, t.ledger_customers,
+                                [period.ref_date], net30=net30)
+    outcomes = write_period_table(wide, join_path(out, "outcomes"), label)
+    write_period_table(outcomes.where(F.col("status") == "rejected").select("client_number", "reject_reason"),
+                       join_path(out, "rejects"), label)
+    documents = inv.invoice_documents(outcomes).withColumn("period", F.lit(label))
+    Outbox(spark, join_path(out, "invoices"), ["client_number", "period"], ["period"]).append(documents)
+    detail = write_period_table(run_detail(clients, t.process_runs, t.step_runs, t.assistant_runs, period),
+                                join_path(out, "reports", "run_detail"), label)
+    _record_actions(spark, outcomes, detail, out)
+    terms = client_contract_join(clients, t.crm_tasks)
+    sheets = {
+        "usage_pivot": rep.usage_pivot(detail, period),
+        "daily_compare": rep.daily_compare(detail, period),
+        "overage_statement": rep.overage_statement(rep.latest_month_total(detail), terms),
+    }
+    for name, sheet in sheets.items():
+        write_period_table(sheet, join_path(out, "reports", name), label)
+    _write_exports(spark, t, clients, out, period)
+    return outcomes.select(*inv.MONTHLY_BILLING_COLUMNS)
 
 
 def billing_backfill(spark: SparkSession, root: str, ref_dates=BACKFILL_DATES) -> DataFrame:
@@ -96,6 +134,19 @@ def lifetime_usage(spark: SparkSession, root: str, ref_dates=BACKFILL_DATES, sto
     return inv.lifetime_usage(table.publish(fresh))
 
 
+def _record_actions(spark: SparkSession, outcome: DataFrame, detail: DataFrame, out: str) -> Outbox:
+    """Append the period's invoice and CRM actions, and report attachments for invoiced clients with a report."""
+    actions = inv.billing_actions(outcome)
+    box = Outbox(spark, join_path(out, "actions"), ["action", "client_number", "period"], ["period"])
+    box.append(actions)
+    reports = detail.select("client_number").distinct()
+    attach = (outcome.where(F.col("status") == "billed").join(reports, "client_number", "left_semi")
+              .select(F.lit("attach_report").alias("action"), "client_number", "period",
+                      F.concat_ws("_", "client_number", F.lit("report"), "period").alias("value")))
+    Outbox(spark, join_path(out, "attachments"), ["action", "client_number", "period"], ["period"]).append(attach)
+    return box
+
+
 def outbox_sink(spark: SparkSession, root: str, ref_date="2025-01-01", out_dir: str | None = None) -> DataFrame:
     """Record the period's invoice and CRM actions once per (action, client, period); return the period's outbox.
 
@@ -105,38 +156,28 @@ def outbox_sink(spark: SparkSession, root: str, ref_date="2025-01-01", out_dir:
     period = BillingPeriod.of(ref_date)
     out = out_dir or work_dir(spark, "billing_outbox")
     outcome = _outcomes(spark, root, [period.ref_date])
-    actions = inv.billing_actions(outcome)
-    box = Outbox(spark, join_path(out, "actions"), ["action", "client_number", "period"], ["period"])
-    box.append(actions)
     t = LandedTables(spark, root)
     detail = run_detail(client_scope(t.tenant_registry), t.process_runs, t.step_runs, t.assistant_runs, period)
-    reports = detail.select("client_number").distinct()
-    attach = (outcome.where(F.col("status") == "billed").join(reports, "client_number", "left_semi")
-              .select(F.lit("attach_report").alias("action"), "client_number", "period",
-                      F.concat_ws("_", "client_number", F.lit("report"), "period").alias("value")))
-    Outbox(spark, join_path(out, "attachments"), ["action", "client_number", "period"], ["period"]).append(attach)
-    written = box.read(box.keyed(actions).schema)
+    box = _record_actions(spark, outcome, detail, out)
+    written = box.read(box.keyed(inv.billing_actions(outcome)).schema)
     return (written.where(F.col("period") == period.minutes_label)
             .select("action", "client_number", "period", "value", "idempotency_key"))
 
 
-def client_export_sink(spark: SparkSession, root: str, ref_date="2025-01-01", out_dir: str | None = None) -> DataFrame:
-    """Write each in-scope client's assistant-run and usage-line exports for the month; return the manifest."""
-    period = BillingPeriod.of(ref_date)
+def _write_exports(spark: SparkSession, t: LandedTables, clients: DataFrame, out: str,
+                   period: BillingPeriod) -> DataFrame:
+    """Write both export kinds per client for the month; return the manifest of what was written."""
     month = period.minutes_label
-    t = LandedTables(spark, root)
-    clients = client_scope(t.tenant_registry)
-    out = out_dir or work_dir(spark, "client_exports")
     kinds = {
         "assistant_processes": assistant_run_export(clients, t.workspace_info, t.assistant_runs, period),
         "unattended_processes": unattended_usage_export(clients, t.usage_exports, period),
     }
     manifests = []
     for kind, rows in kinds.items():
-        path = write_client_export(rows, out, kind, month)
+        path = write_client_export(rows, join_path(out, "exports"), kind, month)
         schema = rows.withColumn("month", F.lit(month)).schema
         written = (spark.read.schema(schema).parquet(path).where(F.col("month") == month)
-                   .groupBy(F.col("client_number").cast("string").alias("client_number")).agg(F.count("*").alias("n")))
+                   .groupBy("client_number").agg(F.count("*").alias("n")))
         manifests.append(clients.select("client_number").join(written, "client_number", "left").select(
             "client_number", F.lit(kind).alias("kind"),
             export_file_name(F.col("client_number"), kind, month).alias("file_name"),
@@ -144,6 +185,13 @@ def client_export_sink(spark: SparkSession, root: str, ref_date="2025-01-01", ou
     return manifests[0].unionByName(manifests[1])
 
 
+def client_export_sink(spark: SparkSession, root: str, ref_date="2025-01-01", out_dir: str | None = None) -> DataFrame:
+    """Write each in-scope client's assistant-run and usage-line exports for the month; return the manifest."""
+    t = LandedTables(spark, root)
+    out = out_dir or work_dir(spark, "client_exports")
+    return _write_exports(spark, t, client_scope(t.tenant_registry), out, BillingPeriod.of(ref_date))
+
+
 def late_billing_adjustments(spark: SparkSession, root: str, ref_date="2025-01-01", grace_days: int = 2) -> DataFrame:
     """Invoice changes from assistant runs that landed after the metered month closed (month end + grace).
 

@@ -40,3 +40,17 @@ def test_backfill_period_equals_single_month_run(spark, sf001):
     multi = {r["client_number"]: (r["status"], r["billable_minutes"], r["invoice_total"])
              for r in billing.billing_backfill(spark, sf001).where(F.col("period") == "2025-01").collect()}
     assert single == multi
+
+
+def test_billing_run_records_each_effect_once(spark, sf001, scratch):
+    import os
+    out = os.path.join(scratch, "run")
+    first = sorted(billing.monthly_billing(spark, sf001, out_dir=out).collect())
+    counts = {sub: spark.read.parquet(os.path.join(out, sub)).count()
+              for sub in ("invoices", "actions", "attachments", "outcomes", "rejects", "reports/usage_pivot")}
+    again = sorted(billing.monthly_billing(spark, sf001, out_dir=out).collect())
+    assert first == again
+    assert counts == {sub: spark.read.parquet(os.path.join(out, sub)).count() for sub in counts}
+    billed = sum(1 for r in first if r["status"] == "billed")
+    rejected = sum(1 for r in first if r["status"] == "rejected")
+    assert counts["invoices"] == billed and counts["rejects"] == rejected and counts["outcomes"] == len(first)
