@@ -85,9 +85,13 @@ def billing_backfill(spark: SparkSession, root: str, ref_dates=BACKFILL_DATES) -
         "invoice_total")
 
 
-def billing_rejects(spark: SparkSession, root: str, run_month="2025-02-01") -> DataFrame:
-    """In-scope clients the run cannot invoice, with the first failing reason."""
-    return inv.billing_rejects(_outcomes(spark, root, [_ref_of_run_month(run_month)], with_minutes=False))
+def billing_rejects(spark: SparkSession, root: str, run_month="2025-02-01", out_dir: str | None = None) -> DataFrame:
+    """In-scope clients the run cannot invoice, with the first failing reason, written to their own table."""
+    ref = _ref_of_run_month(run_month)
+    rejects = inv.billing_rejects(_outcomes(spark, root, [ref], with_minutes=False))
+    out = out_dir or work_dir(spark, "billing_rejects")
+    label = BillingPeriod(ref).minutes_label
+    return write_period_table(rejects, join_path(out, "rejects"), label).select("client_number", "reason")
 
 
 def invoice_dates(spark: SparkSession, root: str, run_month="2025-02-01", net30=("10042",)) -> DataFrame:
@@ -113,9 +117,22 @@ def overage_charges(spark: SparkSession, root: str, ref_date="2025-01-01") -> Da
     return inv.overage_charges(_outcomes(spark, root, [ref_date]))
 
 
-def crm_usage_writeback(spark: SparkSession, root: str, ref_date="2025-01-01") -> DataFrame:
-    """CRM prior-month and lifetime counter updates per contracted client."""
-    return inv.crm_usage_writeback(_outcomes(spark, root, [ref_date]))
+def crm_usage_writeback(spark: SparkSession, root: str, ref_date="2025-01-01", out_dir: str | None = None) -> DataFrame:
+    """CRM prior-month and lifetime counter updates per contracted client, recorded once per client and period.
+
+    Updates are appended to a table keyed by (client, period); a rerun of the
+    period finds its keys already there and adds nothing, so lifetime
+    minutes are never counted twice.
+    """
+    period = BillingPeriod.of(ref_date)
+    updates = inv.crm_usage_writeback(_outcomes(spark, root, [period.ref_date])).withColumn(
+        "period", F.lit(period.minutes_label))
+    box = Outbox(spark, join_path(out_dir or work_dir(spark, "crm_updates"), "updates"),
+                 ["client_number", "period"], ["period"])
+    box.append(updates)
+    written = box.read(box.keyed(updates).schema)
+    return (written.where(F.col("period") == period.minutes_label)
+            .select("client_number", "task_id", "prior_field_id", "prior_value", "lifetime_field_id", "lifetime_value"))
 
 
 def lifetime_usage(spark: SparkSession, root: str, ref_dates=BACKFILL_DATES, store: str | None = None) -> DataFrame:
