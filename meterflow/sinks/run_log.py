@@ -29,4 +29,4 @@ def append_run_log(rows: DataFrame, path: str) -> None:
     if existing is not None:
         rows = rows.join(existing.select("date_created", "run_id"), ["date_created", "run_id"], "left_anti") \
             .select(*RUN_LOG_COLUMNS)
-    rows.write.mode("append").partitionBy("date_created").parquet(path)
+    rows.hint("rebalance", "date_created").write.mode("append").partitionBy("date_created").parquet(path)
