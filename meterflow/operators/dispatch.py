@@ -114,3 +114,15 @@ def summary_messages(invoices: DataFrame, excluded: Sequence[str] = ()) -> DataF
             .select("txn_date", "invoice_count",
                     F.format_number("total", 2).alias("total_text"),
                     F.concat(F.lit(f"<table>{header}"), F.col("body"), F.lit("</table>")).alias("html")))
+
+
+def dispatch_history(invoices: DataFrame, excluded: Sequence[str] = ()) -> DataFrame:
+    """Per customer and invoice month: how many invoices each dispatch status took, and their amounts."""
+    s = status(excluded, True)
+    count = lambda label: F.count_if(s == F.lit(label)).cast("bigint")
+    return (invoices.groupBy(F.col("CustomerRef.value").alias("customer_ref"),
+                             F.date_format("TxnDate", "yyyy-MM").alias("month"))
+            .agg(F.count("*").alias("invoices"), count(SENT).alias("sent"), count(EXCLUDED).alias("excluded"),
+                 count(MISSING_EMAIL).alias("failed"), count(ZERO).alias("zero_amount"),
+                 F.sum(amount()).cast(TOTAL).alias("total_amount"),
+                 F.coalesce(F.sum(F.when(s == F.lit(SENT), amount())), F.lit(0)).cast(TOTAL).alias("sent_amount")))

@@ -57,3 +57,8 @@ def daily_dispatch(spark: SparkSession, root: str, as_of=AS_OF, excluded=(), out
         "html")
     Outbox(spark, join_path(out, "mail"), ["action", "as_of"]).append(message)
     return register.select("id", "invoice_num", "name", "invoice_date", "invoice_due", "amount", "status")
+
+
+def dispatch_history(spark: SparkSession, root: str, excluded=()) -> DataFrame:
+    """Per customer and month, invoices by dispatch status with their amounts, over every invoice day."""
+    return dp.dispatch_history(LandedTables(spark, root).ledger_invoices, excluded)
