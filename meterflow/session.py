@@ -48,8 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     When the setting is absent (a laptop or a test), a private folder is
     created and registered so checkpoint() and the sinks have somewhere to go.
     """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = configured or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     local = tempfile.mkdtemp(prefix="meterflow-work-")
