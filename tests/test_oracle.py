@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL statement must return the same rows as DuckDB."""
+"""Every job with an SQL statement of what it returns must give the same rows as DuckDB running it."""
 
 import importlib
 import pathlib
