@@ -83,7 +83,7 @@ def batch_summarize(spark: SparkSession, root: str, branch: str = "main", summar
 
 
 def monthly_digest(spark: SparkSession, root: str, run_date=RUN_DATE, branch: str = "main",
-                   out_dir: str | None = None) -> DataFrame:
+                   out_dir: str | None = None, recipients=()) -> DataFrame:
     """Publish last month's digest per repository: mail it once and prepend it to the changelog.
 
     Returns one row per repository with merges: the month, the digest text,
@@ -100,7 +100,9 @@ def monthly_digest(spark: SparkSession, root: str, run_date=RUN_DATE, branch: st
               .select("repo", "month", "pr_count", "digest_text", "html", F.col("section").alias("markdown")))
     out = out_dir or work_dir(spark, "digest")
     published = SnapshotTable(spark, join_path(out, "digests")).publish(digest)
-    mail = published.select(F.lit("mail_digest").alias("action"), "repo", "month", "html")
+    to = ", ".join(r.strip() for r in recipients if r.strip())
+    mail = published.select(F.lit("mail_digest").alias("action"), "repo", "month", F.lit(to).alias("recipients"),
+                            "html")
     Outbox(spark, join_path(out, "mail"), ["action", "repo", "month"]).append(mail)
     changelog = SnapshotTable(spark, join_path(out, "changelog"))
     existing = changelog.read()

@@ -34,9 +34,12 @@ def summary_messages(spark: SparkSession, root: str) -> DataFrame:
     return dp.summary_messages(LandedTables(spark, root).ledger_invoices)
 
 
-def daily_dispatch(spark: SparkSession, root: str, as_of=AS_OF, excluded=(), out_dir: str | None = None) -> DataFrame:
+def daily_dispatch(spark: SparkSession, root: str, as_of=AS_OF, excluded=(), out_dir: str | None = None,
+                   recipients=()) -> DataFrame:
     """Register the day's invoices, queue the sendable ones once, record the day summary and message.
 
+    The summary mail goes to `recipients` (entries trimmed, empty ones dropped).
+
     Returns the day's register with each invoice's status.
     """
     day = as_date(as_of)
@@ -52,9 +55,10 @@ def daily_dispatch(spark: SparkSession, root: str, as_of=AS_OF, excluded=(), out
         F.coalesce(F.sum(F.when(F.col("status") == dp.SENT, F.col("amount"))), F.lit(0)).cast(dp.TOTAL)
         .alias("total_sent"))
     Outbox(spark, join_path(out, "day_summary"), ["as_of"]).append(totals)
+    to = ", ".join(r.strip() for r in recipients if r.strip())
     message = dp.summary_messages(invoices.where(F.col("TxnDate") == F.lit(day)), excluded).select(
-        F.lit("mail_summary").alias("action"), F.col("txn_date").alias("as_of"), "invoice_count", "total_text",
-        "html")
+        F.lit("mail_summary").alias("action"), F.col("txn_date").alias("as_of"), F.lit(to).alias("recipients"),
+        "invoice_count", "total_text", "html")
     Outbox(spark, join_path(out, "mail"), ["action", "as_of"]).append(message)
     return register.select("id", "invoice_num", "name", "invoice_date", "invoice_due", "amount", "status")
 

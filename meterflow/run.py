@@ -39,6 +39,7 @@ def parse(argv):
     p.add_argument("--run-date", help="digest run date (default: today, UTC)")
     p.add_argument("--net30", nargs="*", default=[], help="client numbers invoiced on net-30 terms")
     p.add_argument("--exclude", nargs="*", default=[], help="customer names never sent invoices")
+    p.add_argument("--to", nargs="*", default=[], help="recipients of the summary or digest mail")
     return p.parse_args(argv)
 
 
@@ -50,13 +51,14 @@ def run(spark: SparkSession, args) -> bool:
         return outcomes.count() >= 0
     if args.job == "send-invoices":
         register = dispatch.daily_dispatch(spark, args.tables, args.as_of or today, tuple(args.exclude),
-                                           out_dir=args.out)
+                                           out_dir=args.out, recipients=tuple(args.to))
         return register.count() >= 0
     if args.job == "sync-processes":
         dimensions.process_sync(spark, args.tables, store=args.out)
         outcome = SnapshotTable(spark, join_path(args.out, "sync_outcomes")).read()
         return bool(outcome.select(F.col("success")).first()[0])
-    digest.monthly_digest(spark, args.tables, args.run_date or today, out_dir=args.out).count()
+    digest.monthly_digest(spark, args.tables, args.run_date or today, out_dir=args.out,
+                          recipients=tuple(args.to)).count()
     return True
 
 
