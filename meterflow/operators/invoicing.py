@@ -242,6 +242,7 @@ def invoice_documents(outcomes: DataFrame) -> DataFrame:
         F.struct(F.lit(SALES_TERM).alias("value")).alias("SalesTermRef"),
         F.lit(True).alias("AllowIPNPayment"), F.lit(False).alias("AllowOnlineCreditCardPayment"),
         F.lit(True).alias("AllowOnlineACHPayment"),
+        F.col("invoice_total").alias("TotalAmt"),
         doc_lines.alias("Line"))
     return billed.select(
         "client_number", "txn_date", "due_date", F.col("customer_id").alias("customer_ref"),

@@ -97,6 +97,10 @@ def test_invoice_document_omits_missing_cc(spark):
     out = _outcomes(spark, [("t1", 1, contract_fields("10001"))], reg, {"10001": 150})
     doc = inv.invoice_documents(out).collect()[0]
     assert doc["line_count"] == 2 and "BillEmailCc" not in doc["document"] and '"AllowIPNPayment":true' in doc["document"]
+    import json
+    parsed = json.loads(doc["document"])
+    assert Decimal(str(parsed["TotalAmt"])) == doc["total"] == sum(Decimal(str(l["Amount"])) for l in parsed["Line"])
+    assert parsed["CustomerRef"]["value"] == doc["customer_ref"] and len(parsed["Line"]) == doc["line_count"]
 
 
 def test_plans_run_no_python(spark):
