@@ -68,11 +68,13 @@ def csv_minutes_by_period(usage_exports: DataFrame, ref_dates: Sequence[dt.date]
 
 
 def assistant_minutes_by_period(assistant_runs: DataFrame, ref_dates: Sequence[dt.date],
-                                assistant_period: str = "prior", landed_by: dt.datetime | None = None) -> DataFrame:
+                                assistant_period: str = "prior", landed_by: dt.datetime | None = None,
+                                split_at: dt.datetime | None = None) -> DataFrame:
     """(workspace_id, ref_date, assistant_minutes) for the assistant window of each period.
 
     With `landed_by`, only runs that had landed by then count (the bill as it
-    stood at that moment).
+    stood at that moment). With `split_at`, the same single aggregation also
+    returns `assistant_minutes_at`, the minutes of runs landed by that time.
     """
     shift = {"prior": 1, "current": 0}[assistant_period]
     starts = [add_months(d, -shift) for d in ref_dates]
@@ -80,25 +82,34 @@ def assistant_minutes_by_period(assistant_runs: DataFrame, ref_dates: Sequence[d
     runs = assistant_runs.where((F.col("started_at") >= F.lit(lo)) & (F.col("started_at") < F.lit(hi)))
     if landed_by is not None:
         runs = runs.where(F.col("landed_at") <= F.lit(landed_by))
-    runs = distinct_rows(runs.select("id", "workspace_id", "started_at", "duration"), "id")
+    cols = ["id", "workspace_id", "started_at", "duration"] + (["landed_at"] if split_at is not None else [])
+    runs = distinct_rows(runs.select(*cols), "id")
     keyed = (runs.withColumn("ref_date", F.add_months(F.trunc(F.to_date("started_at"), "month"), shift))
              .where(F.col("ref_date").isin(list(ref_dates))))
-    return (keyed.groupBy("workspace_id", "ref_date")
-            .agg(F.coalesce(F.sum(minutes_of("duration")), F.lit(0)).cast("bigint").alias("assistant_minutes")))
+    sums = [F.coalesce(F.sum(minutes_of("duration")), F.lit(0)).cast("bigint").alias("assistant_minutes")]
+    if split_at is not None:
+        early = F.when(F.col("landed_at") <= F.lit(split_at), minutes_of("duration"))
+        sums.append(F.coalesce(F.sum(early), F.lit(0)).cast("bigint").alias("assistant_minutes_at"))
+    return keyed.groupBy("workspace_id", "ref_date").agg(*sums)
 
 
 def billable_by_period(clients: DataFrame, usage_exports: DataFrame, assistant_runs: DataFrame,
                        ref_dates: Sequence[dt.date], assistant_period: str = "prior",
-                       landed_by: dt.datetime | None = None) -> DataFrame:
-    """Per (client, ref_date): csv_minutes, assistant_minutes and billable_minutes (0 when no data)."""
+                       landed_by: dt.datetime | None = None, split_at: dt.datetime | None = None) -> DataFrame:
+    """Per (client, ref_date): csv_minutes, assistant_minutes and billable_minutes (0 when no data).
+
+    With `split_at`, also assistant_minutes_at: minutes of runs landed by then.
+    """
     csv = csv_minutes_by_period(usage_exports, ref_dates)
-    asst = assistant_minutes_by_period(assistant_runs, ref_dates, assistant_period, landed_by)
+    asst = assistant_minutes_by_period(assistant_runs, ref_dates, assistant_period, landed_by, split_at)
     cp = with_periods(clients.select("client_number", "organization_id", "workspace_id"), ref_dates)
+    extra = [F.coalesce("assistant_minutes_at", F.lit(0)).cast("bigint").alias("assistant_minutes_at")] \
+        if split_at is not None else []
     out = (cp.join(csv, ["organization_id", "ref_date"], "left")
            .join(asst, ["workspace_id", "ref_date"], "left")
            .select("client_number", "ref_date",
                    F.coalesce("csv_minutes", F.lit(0)).cast("bigint").alias("csv_minutes"),
-                   F.coalesce("assistant_minutes", F.lit(0)).cast("bigint").alias("assistant_minutes")))
+                   F.coalesce("assistant_minutes", F.lit(0)).cast("bigint").alias("assistant_minutes"), *extra))
     return out.withColumn("billable_minutes", F.col("csv_minutes") + F.col("assistant_minutes"))
 
 
@@ -134,16 +145,20 @@ def billing_outcomes(clients: DataFrame, usage_exports: DataFrame, assistant_run
                      crm_tasks: DataFrame, ledger_customers: DataFrame, ref_dates: Iterable,
                      net30: Sequence[str] = (), assistant_period: str = "prior",
                      base_item: str = "base", overage_item: str = "overage",
-                     with_minutes: bool = True, landed_by: dt.datetime | None = None) -> DataFrame:
+                     with_minutes: bool = True, landed_by: dt.datetime | None = None,
+                     minutes: DataFrame | None = None) -> DataFrame:
     """One wide row per (in-scope client, reference date) with everything a billing run produces.
 
     `clients` must already be the in-scope registry rows. With
-    with_minutes=False the usage tables are not read (for reject checks). Columns include the
+    with_minutes=False the usage tables are not read (for reject checks);
+    `minutes` supplies per (client, ref_date) minutes computed elsewhere. Columns include the
     minutes, terms, customer match, reject reason, amounts, dates and the
     invoice `lines` array (1 or 2 structs) of billed clients.
     """
     dates = _dates(ref_dates)
-    if with_minutes:
+    if minutes is not None:
+        minutes = minutes.select("client_number", "ref_date", "csv_minutes", "assistant_minutes", "billable_minutes")
+    elif with_minutes:
         minutes = billable_by_period(clients, usage_exports, assistant_runs, dates, assistant_period, landed_by)
     else:
         zero = F.lit(0).cast("bigint")

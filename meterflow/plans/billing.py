@@ -217,6 +217,13 @@ def late_billing_adjustments(spark: SparkSession, root: str, ref_date="2025-01-0
     """
     period = BillingPeriod.of(ref_date)
     close = dt.datetime.combine(period.prior_end, dt.time(), dt.timezone.utc) + dt.timedelta(days=grace_days)
-    at_close = _outcomes(spark, root, [period.ref_date], landed_by=close)
-    now = _outcomes(spark, root, [period.ref_date])
-    return inv.late_billing_adjustments(at_close, now)
+    t = LandedTables(spark, root)
+    clients = client_scope(t.tenant_registry)
+    # One pass over the runs gives both the current minutes and those landed by the close.
+    both = inv.billable_by_period(clients, t.usage_exports, t.assistant_runs, [period.ref_date], split_at=close)
+    at_close_minutes = both.select(
+        "client_number", "ref_date", "csv_minutes", F.col("assistant_minutes_at").alias("assistant_minutes"),
+        (F.col("csv_minutes") + F.col("assistant_minutes_at")).alias("billable_minutes"))
+    bill = lambda minutes: inv.billing_outcomes(clients, t.usage_exports, t.assistant_runs, t.crm_tasks,
+                                                t.ledger_customers, [period.ref_date], minutes=minutes)
+    return inv.late_billing_adjustments(bill(at_close_minutes), bill(both))
