@@ -30,6 +30,18 @@ STEP_PARTIALS = StructType([
 ])
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _use_rocksdb(spark: SparkSession, enabled: bool) -> None:
+    """Keep dedup state in RocksDB (on executor disk) rather than the JVM heap.
+
+    The provider is fixed when a query first starts from its checkpoint.
+    """
+    if enabled:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -37,8 +49,10 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def start_assistant_meter(spark: SparkSession, source: str, state: str, checkpoint: str,
-                          files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                          files_per_batch: int = 1, available_now: bool = True,
+                          rocksdb: bool = False) -> StreamingQuery:
     """Meter assistant runs landing under `source` (Parquet files, in landing order)."""
+    _use_rocksdb(spark, rocksdb)
     runs = (spark.readStream.schema(ASSISTANT_RUNS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
             .select("id", "workspace_id", "started_at", "duration")
             .dropDuplicates(["id"]))
@@ -63,8 +77,9 @@ def assistant_meter_view(spark: SparkSession, state: str) -> DataFrame:
 
 
 def start_step_meter(spark: SparkSession, source: str, state: str, checkpoint: str, files_per_batch: int = 1,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, rocksdb: bool = False) -> StreamingQuery:
     """Meter unattended runs from step rows landing under `source`; each step id counts once."""
+    _use_rocksdb(spark, rocksdb)
     steps = (spark.readStream.schema(STEP_RUNS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
              .select("id", "process_run_id", "duration")
              .dropDuplicates(["id"]))

@@ -88,6 +88,6 @@ def test_step_stream_counts_each_step_once_across_batches(spark, scratch):
     src, state, ckpt = (os.path.join(scratch, n) for n in ("src", "state", "ckpt"))
     _land(b1, os.path.join(src, "b1"))
     _land(b2, os.path.join(src, "b2"))
-    start_step_meter(spark, os.path.join(src, "*", "*.parquet"), state, ckpt).awaitTermination()
+    start_step_meter(spark, os.path.join(src, "*", "*.parquet"), state, ckpt, rocksdb=True).awaitTermination()
     got = sorted(tuple(r) for r in step_meter_view(spark, state, runs).collect())
     assert got == [("w1", "2025-01", 1, 3), ("w1", "2025-02", 1, 1)]
