@@ -349,3 +349,29 @@ def late_billing_adjustments(at_close: DataFrame, now: DataFrame) -> DataFrame:
                     (F.col("minutes_now") - F.col("minutes_at_close")).alias("late_minutes"),
                     "total_at_close", "total_now",
                     (F.col("total_now") - F.coalesce("total_at_close", F.lit(0))).cast(MONEY).alias("adjustment")))
+
+
+def usage_forecast(minutes: DataFrame, terms: DataFrame, ref_dates: Sequence[dt.date]) -> DataFrame:
+    """Next month's billable minutes per client from a least-squares line over the given months.
+
+    `minutes` holds (client_number, ref_date, billable_minutes) for every
+    client and month (0 when idle). The month index 0..n-1 is the x axis; the
+    forecast is the line's value at n, never below 0, rounded half-up. The
+    expected overage uses the client's contract terms.
+    """
+    index = F.create_map(*[x for i, d in enumerate(sorted(ref_dates)) for x in (F.lit(d), F.lit(float(i)))])
+    n = float(len(ref_dates))
+    points = minutes.select("client_number", index[F.col("ref_date")].alias("x"),
+                            F.col("billable_minutes").cast("double").alias("y"))
+    fit = points.groupBy("client_number").agg(
+        F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
+        F.avg("y").alias("mean"))
+    line = F.coalesce(F.col("intercept") + F.col("slope") * F.lit(n), F.col("mean"))
+    forecast = F.round(F.greatest(line, F.lit(0.0)), 0).cast("bigint")
+    t = terms.select("client_number", "included_minutes", "consumption_rate")
+    overage = F.greatest(F.col("forecast_minutes") - F.col("included_minutes"), F.lit(0))
+    return (fit.select("client_number", F.round("slope", 4).alias("trend_per_month"), forecast.alias("forecast_minutes"))
+            .join(t, "client_number")
+            .select("client_number", "trend_per_month", "forecast_minutes", "included_minutes",
+                    overage.cast("bigint").alias("expected_overage_minutes"),
+                    (overage.cast("decimal(20,0)") * F.col("consumption_rate")).cast(MONEY).alias("expected_overage_cost")))

@@ -227,3 +227,12 @@ def late_billing_adjustments(spark: SparkSession, root: str, ref_date="2025-01-0
     bill = lambda minutes: inv.billing_outcomes(clients, t.usage_exports, t.assistant_runs, t.crm_tasks,
                                                 t.ledger_customers, [period.ref_date], minutes=minutes)
     return inv.late_billing_adjustments(bill(at_close_minutes), bill(both))
+
+
+def usage_forecast(spark: SparkSession, root: str, ref_dates=BACKFILL_DATES) -> DataFrame:
+    """Next month's billable minutes and expected overage per in-scope client, from the given months' trend."""
+    t = LandedTables(spark, root)
+    clients = client_scope(t.tenant_registry)
+    dates = [BillingPeriod.of(d).ref_date for d in ref_dates]
+    minutes = inv.billable_by_period(clients, t.usage_exports, t.assistant_runs, dates)
+    return inv.usage_forecast(minutes, client_contract_join(clients, t.crm_tasks), dates)

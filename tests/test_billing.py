@@ -128,3 +128,15 @@ def test_late_landed_runs_change_the_invoice(spark):
     assert (row["minutes_at_close"], row["minutes_now"], row["late_minutes"]) == (110, 141, 31)
     assert (row["total_at_close"], row["total_now"], row["adjustment"]) == (
         Decimal("1005.00"), Decimal("1020.50"), Decimal("15.50"))
+
+
+def test_usage_forecast_extends_the_trend_and_never_goes_negative(spark):
+    dates = [dt.date(2024, 12, 1), dt.date(2025, 1, 1), dt.date(2025, 2, 1)]
+    series = {"up": [10, 20, 30], "flat": [5, 5, 5], "down": [30, 10, 0]}
+    minutes = spark.createDataFrame([(c, d, m) for c, ys in series.items() for d, m in zip(dates, ys)],
+                                    "client_number string, ref_date date, billable_minutes bigint")
+    terms = spark.createDataFrame([(c, 12, Decimal("0.5000")) for c in series],
+                                  "client_number string, included_minutes bigint, consumption_rate decimal(18,4)")
+    got = {r["client_number"]: (r["forecast_minutes"], r["expected_overage_minutes"], r["expected_overage_cost"])
+           for r in inv.usage_forecast(minutes, terms, dates).collect()}
+    assert got == {"up": (40, 28, Decimal("14.00")), "flat": (5, 0, Decimal("0.00")), "down": (0, 0, Decimal("0.00"))}
