@@ -18,7 +18,7 @@ from meterflow.session import join_path, work_dir
 from meterflow.sinks.exports import export_file_name, write_client_export
 from meterflow.sinks.outbox import Outbox
 from meterflow.sinks.snapshots import SnapshotTable
-from meterflow.sinks.tables import write_period_table
+from meterflow.sinks.tables import run_concurrently, write_period_table
 from meterflow.sources.landed import LandedTables
 from meterflow.sources.usage_csv import usage_csv_scan as scan_usage
 
@@ -58,23 +58,28 @@ def monthly_billing(spark: SparkSession, root: str, ref_date="2025-01-01", net30
     clients = client_scope(t.tenant_registry)
     wide = inv.billing_outcomes(clients, t.usage_exports, t.assistant_runs, t.crm_tasks, t.ledger_customers,
                                 [period.ref_date], net30=net30)
-    outcomes = write_period_table(wide, join_path(out, "outcomes"), label)
-    write_period_table(outcomes.where(F.col("status") == "rejected").select("client_number", "reject_reason"),
-                       join_path(out, "rejects"), label)
-    documents = inv.invoice_documents(outcomes).withColumn("period", F.lit(label))
-    Outbox(spark, join_path(out, "invoices"), ["client_number", "period"], ["period"]).append(documents)
-    detail = write_period_table(run_detail(clients, t.process_runs, t.step_runs, t.assistant_runs, period),
-                                join_path(out, "reports", "run_detail"), label)
-    _record_actions(spark, outcomes, detail, out)
+    detail_rows = run_detail(clients, t.process_runs, t.step_runs, t.assistant_runs, period)
+    # The outcomes and the report detail are independent: write both at once, then
+    # build every other effect on the written rows, again as concurrent Spark jobs.
+    outcomes, detail = run_concurrently(
+        lambda: write_period_table(wide, join_path(out, "outcomes"), label),
+        lambda: write_period_table(detail_rows, join_path(out, "reports", "run_detail"), label))
     terms = client_contract_join(clients, t.crm_tasks)
     sheets = {
         "usage_pivot": rep.usage_pivot(detail, period),
         "daily_compare": rep.daily_compare(detail, period),
         "overage_statement": rep.overage_statement(rep.latest_month_total(detail), terms),
     }
-    for name, sheet in sheets.items():
-        write_period_table(sheet, join_path(out, "reports", name), label)
-    _write_exports(spark, t, clients, out, period)
+    documents = inv.invoice_documents(outcomes).withColumn("period", F.lit(label))
+    rejects = outcomes.where(F.col("status") == "rejected").select("client_number", "reject_reason")
+    run_concurrently(
+        lambda: write_period_table(rejects, join_path(out, "rejects"), label),
+        lambda: Outbox(spark, join_path(out, "invoices"), ["client_number", "period"], ["period"]).append(documents),
+        lambda: _record_actions(spark, outcomes, detail, out),
+        *[(lambda n=name, df=sheet: write_period_table(df, join_path(out, "reports", n), label))
+          for name, sheet in sheets.items()],
+        lambda: _write_exports(spark, t, clients, out, period, kind="assistant_processes"),
+        lambda: _write_exports(spark, t, clients, out, period, kind="unattended_processes"))
     return outcomes.select(*inv.MONTHLY_BILLING_COLUMNS)
 
 
@@ -182,13 +187,14 @@ def outbox_sink(spark: SparkSession, root: str, ref_date="2025-01-01", out_dir:
 
 
 def _write_exports(spark: SparkSession, t: LandedTables, clients: DataFrame, out: str,
-                   period: BillingPeriod) -> DataFrame:
-    """Write both export kinds per client for the month; return the manifest of what was written."""
+                   period: BillingPeriod, kind: str | None = None) -> DataFrame:
+    """Write the export kinds (or just `kind`) per client for the month; return the manifest of what was written."""
     month = period.minutes_label
     kinds = {
-        "assistant_processes": assistant_run_export(clients, t.workspace_info, t.assistant_runs, period),
-        "unattended_processes": unattended_usage_export(clients, t.usage_exports, period),
+        "assistant_processes": lambda: assistant_run_export(clients, t.workspace_info, t.assistant_runs, period),
+        "unattended_processes": lambda: unattended_usage_export(clients, t.usage_exports, period),
     }
+    kinds = {k: build() for k, build in kinds.items() if kind in (None, k)}
     manifests = []
     for kind, rows in kinds.items():
         path = write_client_export(rows, join_path(out, "exports"), kind, month)
@@ -199,7 +205,10 @@ def _write_exports(spark: SparkSession, t: LandedTables, clients: DataFrame, out
             "client_number", F.lit(kind).alias("kind"),
             export_file_name(F.col("client_number"), kind, month).alias("file_name"),
             F.coalesce("n", F.lit(0)).cast("bigint").alias("rows")))
-    return manifests[0].unionByName(manifests[1])
+    manifest = manifests[0]
+    for more in manifests[1:]:
+        manifest = manifest.unionByName(more)
+    return manifest
 
 
 def client_export_sink(spark: SparkSession, root: str, ref_date="2025-01-01", out_dir: str | None = None) -> DataFrame:
