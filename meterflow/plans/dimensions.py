@@ -11,6 +11,7 @@ from meterflow.functions.periods import UTC
 from meterflow.operators import dimensions as d
 from meterflow.session import join_path, work_dir
 from meterflow.sinks.snapshots import SnapshotTable
+from meterflow.sinks.tables import run_concurrently
 from meterflow.sources.landed import LandedTables
 
 SYNC_AT = dt.datetime(2025, 1, 27, 6, 0, tzinfo=UTC)
@@ -54,8 +55,10 @@ def process_sync(spark: SparkSession, root: str, store: str | None = None) -> Da
     t = LandedTables(spark, root)
     base = store or work_dir(spark, "process_dimension")
     dim = d.process_sync(t.process_listings, t.tenant_registry, t.workspace_info)
-    published = SnapshotTable(spark, join_path(base, "dimension")).publish(dim)
-    SnapshotTable(spark, join_path(base, "sync_outcomes")).publish(d.sync_outcomes(t.tenant_registry, t.workspace_info))
+    outcomes = d.sync_outcomes(t.tenant_registry, t.workspace_info)
+    published, _ = run_concurrently(
+        lambda: SnapshotTable(spark, join_path(base, "dimension")).publish(dim),
+        lambda: SnapshotTable(spark, join_path(base, "sync_outcomes")).publish(outcomes))
     return published
 
 

@@ -9,6 +9,7 @@ from meterflow.functions.periods import as_date
 from meterflow.operators import dispatch as dp
 from meterflow.session import join_path, work_dir
 from meterflow.sinks.outbox import Outbox
+from meterflow.sinks.tables import run_concurrently
 from meterflow.sources.landed import LandedTables
 
 AS_OF = "2025-01-15"
@@ -49,17 +50,18 @@ def daily_dispatch(spark: SparkSession, root: str, as_of=AS_OF, excluded=(), out
     sends = register.where(F.col("status") == dp.SENT).select(
         F.lit("send_invoice").alias("action"), F.col("id").alias("invoice_id"),
         F.col("invoice_date").alias("as_of"), "bill_email", "amount")
-    Outbox(spark, join_path(out, "send_queue"), ["action", "invoice_id"], ["as_of"]).append(sends)
     totals = register.groupBy(F.col("invoice_date").alias("as_of")).agg(
         F.count("*").alias("invoice_count"), F.sum("amount").cast(dp.TOTAL).alias("total_all"),
         F.coalesce(F.sum(F.when(F.col("status") == dp.SENT, F.col("amount"))), F.lit(0)).cast(dp.TOTAL)
         .alias("total_sent"))
-    Outbox(spark, join_path(out, "day_summary"), ["as_of"]).append(totals)
     to = ", ".join(r.strip() for r in recipients if r.strip())
     message = dp.summary_messages(invoices.where(F.col("TxnDate") == F.lit(day)), excluded).select(
         F.lit("mail_summary").alias("action"), F.col("txn_date").alias("as_of"), F.lit(to).alias("recipients"),
         "invoice_count", "total_text", "html")
-    Outbox(spark, join_path(out, "mail"), ["action", "as_of"]).append(message)
+    run_concurrently(
+        lambda: Outbox(spark, join_path(out, "send_queue"), ["action", "invoice_id"], ["as_of"]).append(sends),
+        lambda: Outbox(spark, join_path(out, "day_summary"), ["as_of"]).append(totals),
+        lambda: Outbox(spark, join_path(out, "mail"), ["action", "as_of"]).append(message))
     return register.select("id", "invoice_num", "name", "invoice_date", "invoice_due", "amount", "status")
 
 
