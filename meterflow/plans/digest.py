@@ -11,6 +11,7 @@ from meterflow.operators.summaries import batch_summarize as summarize_batches
 from meterflow.session import join_path, work_dir
 from meterflow.sinks.outbox import Outbox
 from meterflow.sinks.snapshots import SnapshotTable
+from meterflow.sinks.tables import run_concurrently
 from meterflow.sources.landed import LandedTables
 
 RUN_DATE = "2025-01-10"
@@ -103,11 +104,15 @@ def monthly_digest(spark: SparkSession, root: str, run_date=RUN_DATE, branch: st
     to = ", ".join(r.strip() for r in recipients if r.strip())
     mail = published.select(F.lit("mail_digest").alias("action"), "repo", "month", F.lit(to).alias("recipients"),
                             "html")
-    Outbox(spark, join_path(out, "mail"), ["action", "repo", "month"]).append(mail)
     changelog = SnapshotTable(spark, join_path(out, "changelog"))
-    existing = changelog.read()
-    new = published.select("repo", "month", "pr_count", F.col("markdown").alias("section"))
-    if existing is not None:
-        new = existing.join(new.select("repo", "month"), ["repo", "month"], "left_anti").unionByName(new)
-    changelog.publish(new)
+
+    def prepend_sections():
+        existing = changelog.read()
+        new = published.select("repo", "month", "pr_count", F.col("markdown").alias("section"))
+        if existing is not None:
+            new = existing.join(new.select("repo", "month"), ["repo", "month"], "left_anti").unionByName(new)
+        changelog.publish(new)
+
+    run_concurrently(lambda: Outbox(spark, join_path(out, "mail"), ["action", "repo", "month"]).append(mail),
+                     prepend_sections)
     return published
