@@ -91,3 +91,22 @@ def test_step_stream_counts_each_step_once_across_batches(spark, scratch):
     start_step_meter(spark, os.path.join(src, "*", "*.parquet"), state, ckpt, rocksdb=True).awaitTermination()
     got = sorted(tuple(r) for r in step_meter_view(spark, state, runs).collect())
     assert got == [("w1", "2025-01", 1, 3), ("w1", "2025-02", 1, 1)]
+
+
+def test_streamed_process_sync_equals_the_batch_sync(spark, sf001, scratch):
+    from meterflow.operators.dimensions import process_sync
+    from meterflow.sources.landed import LandedTables
+    from meterflow.streaming.process_sync import process_sync_view, start_process_sync
+    t = LandedTables(spark, sf001)
+    listings = t.process_listings
+    # Land each sync snapshot as its own file, in time order, and stream them with one restart.
+    snaps = [r[0] for r in listings.select("snapshot_at").distinct().orderBy("snapshot_at").collect()]
+    src, store, ckpt = (os.path.join(scratch, n) for n in ("src", "store", "ckpt"))
+    glob = os.path.join(src, "*", "*.parquet")
+    for i, snap in enumerate(snaps):
+        _land(listings.where(F.col("snapshot_at") == F.lit(snap)), os.path.join(src, f"s{i}"))
+        if i in (1, len(snaps) - 1):
+            start_process_sync(spark, glob, store, ckpt, t.tenant_registry, t.workspace_info).awaitTermination()
+    streamed = sorted(tuple(r) for r in process_sync_view(spark, store).collect())
+    batch = sorted(tuple(r) for r in process_sync(listings, t.tenant_registry, t.workspace_info).collect())
+    assert streamed == batch and len(batch) > 0
