@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -110,3 +111,25 @@ def test_streamed_process_sync_equals_the_batch_sync(spark, sf001, scratch):
     streamed = sorted(tuple(r) for r in process_sync_view(spark, store).collect())
     batch = sorted(tuple(r) for r in process_sync(listings, t.tenant_registry, t.workspace_info).collect())
     assert streamed == batch and len(batch) > 0
+
+
+def test_streamed_assistant_meter_equals_a_plain_count(spark, sf001, scratch):
+    import math
+    from meterflow.sources.landed import LandedTables
+    runs = LandedTables(spark, sf001).assistant_runs
+    months = [r[0] for r in runs.select(F.date_format("landed_at", "yyyy-MM")).distinct().orderBy(1).collect()]
+    src, state, ckpt = (os.path.join(scratch, n) for n in ("src", "state", "ckpt"))
+    glob = os.path.join(src, "*", "*.parquet")
+    for i, month in enumerate(months):
+        _land(runs.where(F.date_format("landed_at", "yyyy-MM") == month), os.path.join(src, f"m{i}"))
+        if i in (0, len(months) - 1):
+            start_assistant_meter(spark, glob, state, ckpt).awaitTermination()
+    streamed = {(r[0], r[1]): (r[2], r[3]) for r in assistant_meter_view(spark, state).collect()}
+    want = {}
+    for r in {r["id"]: r for r in runs.collect()}.values():
+        if r["duration"] is None or r["started_at"] is None:
+            continue
+        key = (r["workspace_id"], r["started_at"].astimezone(dt.timezone.utc).strftime("%Y-%m"))
+        n, m = want.get(key, (0, 0))
+        want[key] = (n + 1, m + math.ceil(r["duration"] / 60))
+    assert streamed == want and len(want) > 0
