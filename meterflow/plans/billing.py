@@ -160,12 +160,12 @@ def _record_actions(spark: SparkSession, outcome: DataFrame, detail: DataFrame,
     """Append the period's invoice and CRM actions, and report attachments for invoiced clients with a report."""
     actions = inv.billing_actions(outcome)
     box = Outbox(spark, join_path(out, "actions"), ["action", "client_number", "period"], ["period"])
-    box.append(actions)
     reports = detail.select("client_number").distinct()
     attach = (outcome.where(F.col("status") == "billed").join(reports, "client_number", "left_semi")
               .select(F.lit("attach_report").alias("action"), "client_number", "period",
                       F.concat_ws("_", "client_number", F.lit("report"), "period").alias("value")))
-    Outbox(spark, join_path(out, "attachments"), ["action", "client_number", "period"], ["period"]).append(attach)
+    attachments = Outbox(spark, join_path(out, "attachments"), ["action", "client_number", "period"], ["period"])
+    run_concurrently(lambda: box.append(actions), lambda: attachments.append(attach))
     return box
 
 
