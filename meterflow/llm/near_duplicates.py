@@ -120,7 +120,7 @@ def components(edges: DataFrame) -> DataFrame:
         turn += 1
 
 
-def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = 0.8, bands: int = 30, rows: int = 5) -> DataFrame:
+def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
     """One row per document: id and class_id, the smallest id of its group of near copies (its own if it has none).
 
     Equal texts are reduced to one before anything else. Texts that share a band
