@@ -53,7 +53,7 @@ def signature(items: np.ndarray, weights: np.ndarray, registers: int) -> np.ndar
     for level in range(int(weights.max()).bit_length()):
         chosen = weights >= 1 << level
         w, time = weights[chosen], np.zeros(int(chosen.sum()))
-        state = _mix(items[chosen] + np.uint64((level + 1) * int(_ODD) % (1 << 64)))
+        state = _mix(_mix(items[chosen]) + np.uint64((level + 1) * int(_ODD) % (1 << 64)))
         while len(state):
             state = _mix(state + _ODD)
             time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)) / (1 << level)
