@@ -26,7 +26,7 @@ def in_scope(client_number, lower: int = SCOPE_LOWER, upper: int = SCOPE_UPPER,
              house: str = HOUSE_ACCOUNT) -> Column:
     """True for client numbers a billing run covers (never null)."""
     n = client_int(client_number)
-    keep = (n >= F.lit(lower)) & (n < F.lit(upper)) & (F.trim(_col(client_number)) != F.lit(house))
+    keep = (n >= F.lit(lower)) & (n < F.lit(upper)) & (n != F.lit(int(house)))
     return F.coalesce(keep, F.lit(False))
 
 

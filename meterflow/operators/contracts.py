@@ -98,7 +98,7 @@ def contract_terms(crm_tasks: DataFrame) -> DataFrame:
     return first.select(
         "account_number", "task_id", "lifetime_minutes", "monthly_rate", "included_minutes",
         "consumption_rate",
-        F.coalesce("bill_day_value", F.lit(0)).cast("int").alias("bill_day"),
+        F.coalesce(F.col("bill_day_value").try_cast("int"), F.lit(0)).alias("bill_day"),
         "billing_cc", "prior_field_id", "lifetime_field_id")
 
 
@@ -143,7 +143,7 @@ def client_contract_join(clients: DataFrame, crm_tasks: DataFrame) -> DataFrame:
         F.coalesce("monthly_rate", F.lit(0)).cast("bigint").alias("monthly_rate"),
         F.coalesce("included_minutes", F.lit(0)).cast("bigint").alias("included_minutes"),
         F.coalesce("consumption_rate", F.lit(DEFAULT_CONSUMPTION_RATE)).cast(RATE_TYPE).alias("consumption_rate"),
-        F.coalesce("bill_day_value", F.lit(0)).cast("int").alias("bill_day"),
+        F.coalesce(F.col("bill_day_value").try_cast("int"), F.lit(0)).alias("bill_day"),
         # Kept for the billing run; dropped by the client_contract_join job.
         F.col("bill_day_value"), "lifetime_minutes", "billing_cc", "prior_field_id", "lifetime_field_id",
         "service_type", "client_type", F.coalesce("decode_ok", F.lit(True)).alias("decode_ok"),

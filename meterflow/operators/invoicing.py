@@ -187,8 +187,8 @@ def billing_outcomes(clients: DataFrame, usage_exports: DataFrame, assistant_run
             .withColumn("service_end_all", service_end(txn))
             .withColumn("overage_all", F.greatest(F.col("billable_minutes") - F.col("included_minutes"), F.lit(0)))
             .withColumn("overage_amount_all",
-                        (F.col("overage_all").cast("decimal(20,0)") * F.col("consumption_rate")).cast(MONEY))
-            .withColumn("base_amount_all", F.col("monthly_rate").cast(MONEY)))
+                        (F.col("overage_all").cast("decimal(20,0)") * F.col("consumption_rate")).try_cast(MONEY))
+            .withColumn("base_amount_all", F.col("monthly_rate").try_cast(MONEY)))
 
     billed = F.col("status") == F.lit("billed")
     keep = lambda c: F.when(billed, F.col(c))
@@ -328,13 +328,13 @@ def period_minutes(outcomes: DataFrame) -> DataFrame:
 
 
 def lifetime_usage(counters: DataFrame) -> DataFrame:
-    """Running lifetime minutes per client: opening counter plus every period up to this one."""
+    """Running lifetime minutes per client: the counter before its first period plus every period up to this one."""
     from pyspark.sql import Window
     w = (Window.partitionBy("client_number").orderBy("period")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return counters.select(
-        "client_number", "period", "period_minutes", "opening",
-        (F.col("opening") + F.sum("period_minutes").over(w)).cast("bigint").alias("lifetime"),
+        "client_number", "period", "period_minutes", F.first("opening").over(w).alias("opening"),
+        (F.first("opening").over(w) + F.sum("period_minutes").over(w)).cast("bigint").alias("lifetime"),
         F.col("period_minutes").alias("prior_month"))
 
 

@@ -144,15 +144,15 @@ def lifetime_usage(spark: SparkSession, root: str, ref_dates=BACKFILL_DATES, sto
     """Running lifetime usage per contracted client, one row per billed period.
 
     Period minutes are kept in a counter table keyed by (client, period):
-    recording a period again replaces its row, so a rerun never adds a month
-    twice. Lifetime is the CRM opening counter plus the running sum.
+    a period that is already there stays as it is, so neither a rerun nor a
+    CRM counter that has taken up the month adds it twice. Lifetime is the CRM
+    counter before the client's first period plus the running sum.
     """
     table = SnapshotTable(spark, join_path(store or work_dir(spark, "counters"), "period_minutes"))
     fresh = inv.period_minutes(_outcomes(spark, root, ref_dates))
     current = table.read(fresh.schema)
     if current is not None:
-        fresh = current.join(fresh.select("client_number", "period"), ["client_number", "period"],
-                             "left_anti").unionByName(fresh)
+        fresh = current.unionByName(fresh.join(current, ["client_number", "period"], "left_anti"))
     return inv.lifetime_usage(table.publish(fresh))
 
 
@@ -197,7 +197,7 @@ def _write_exports(spark: SparkSession, t: LandedTables, clients: DataFrame, out
     kinds = {k: build() for k, build in kinds.items() if kind in (None, k)}
     manifests = []
     for kind, rows in kinds.items():
-        path = write_client_export(rows, join_path(out, "exports"), kind, month)
+        path = write_client_export(rows, join_path(out, "exports"), kind, month, whole_month=True)
         schema = rows.withColumn("month", F.lit(month)).schema
         written = (spark.read.schema(schema).parquet(path).where(F.col("month") == month)
                    .groupBy("client_number").agg(F.count("*").alias("n")))

@@ -39,6 +39,8 @@ def daily_dispatch(spark: SparkSession, root: str, as_of=AS_OF, excluded=(), out
                    recipients=()) -> DataFrame:
     """Register the day's invoices, queue the sendable ones once, record the day summary and message.
 
+    A rerun replaces the day's summary, and queues a new mail if its count or total changed.
+
     The summary mail goes to `recipients` (entries trimmed, empty ones dropped).
 
     Returns the day's register with each invoice's status.
@@ -60,8 +62,8 @@ def daily_dispatch(spark: SparkSession, root: str, as_of=AS_OF, excluded=(), out
         "invoice_count", "total_text", "html")
     run_concurrently(
         lambda: Outbox(spark, join_path(out, "send_queue"), ["action", "invoice_id"], ["as_of"]).append(sends),
-        lambda: Outbox(spark, join_path(out, "day_summary"), ["as_of"]).append(totals),
-        lambda: Outbox(spark, join_path(out, "mail"), ["action", "as_of"]).append(message))
+        lambda: totals.write.mode("overwrite").parquet(join_path(out, "day_summary", f"day={day}")),
+        lambda: Outbox(spark, join_path(out, "mail"), ["action", "as_of", "invoice_count", "total_text"]).append(message))
     return register.select("id", "invoice_num", "name", "invoice_date", "invoice_due", "amount", "status")
 
 

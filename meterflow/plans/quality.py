@@ -19,13 +19,11 @@ def landing_duplicates(spark: SparkSession, root: str, out_dir: str | None = Non
 
 
 def run_landing_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Every distinct landed run, clean or quarantined with a reason; both sets are written."""
+    """Every distinct landed run, clean or quarantined with a reason; each call writes both sets to a folder of its own."""
     t = LandedTables(spark, root)
     checked = q.run_landing_validation(t.process_runs, t.assistant_runs, t.tenant_registry)
     out = out_dir or work_dir(spark, "validation")
-    quarantine = write_table(checked.where("quarantined"), join_path(out, "quarantine"), ["kind"])
-    validated = write_table(checked.where("NOT quarantined"), join_path(out, "validated"), ["kind"])
-    return validated.unionByName(quarantine)
+    return write_table(checked, join_path(out, "runs", new_run_id()), ["quarantined", "kind"])
 
 
 def unmatched_usage_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -33,7 +31,7 @@ def unmatched_usage_lines(spark: SparkSession, root: str, out_dir: str | None =
     t = LandedTables(spark, root)
     bad = q.unmatched_usage_lines(t.usage_exports, t.tenant_registry)
     out = out_dir or work_dir(spark, "quarantine")
-    return write_table(bad, join_path(out, "usage_lines"))
+    return append_run(bad, join_path(out, "usage_lines"), new_run_id())
 
 
 def late_run_audit(spark: SparkSession, root: str, grace_days: int = 2) -> DataFrame:

@@ -45,14 +45,17 @@ def pin_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    When the setting is absent (a laptop or a test), a private folder is
-    created and registered so checkpoint() and the sinks have somewhere to go.
+    When the setting is absent and Spark runs in one process (a laptop or a
+    test), a private folder is created and registered. On a cluster that folder
+    would differ from machine to machine, so the setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     configured = configured or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="meterflow-work-")
     sc.setCheckpointDir(local)
     return local

@@ -32,8 +32,8 @@ def test_sync_rerun_publishes_an_identical_snapshot(spark, sf001, scratch):
 def test_validation_splits_every_run_into_exactly_one_table(spark, sf001, scratch):
     out = os.path.join(scratch, "validation")
     rows = quality.run_landing_validation(spark, sf001, out_dir=out).collect()
-    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).count()
-    validated = spark.read.parquet(os.path.join(out, "validated")).count()
+    written = spark.read.parquet(os.path.join(out, "runs", "*"))
+    quarantined, validated = written.where("quarantined = 'true'").count(), written.where("quarantined = 'false'").count()
     assert quarantined + validated == len(rows) == len({(r["kind"], r["run_id"]) for r in rows})
     assert quarantined == sum(1 for r in rows if r["quarantined"])
 
