@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 
+#: Rows that a task splits into words at a time; it bounds the memory of the word lists.
+SLICE = 500
+
+
 def append_columns(df: DataFrame, source: str, fields: list[StructField],
                    make: Callable[[], Callable[[list], list[list]]]) -> DataFrame:
     """Adds columns that plain Python computes from one source column.
@@ -27,7 +31,7 @@ def append_columns(df: DataFrame, source: str, fields: list[StructField],
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
-        for batch in batches:
+        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             made = work(batch.column(at).to_pylist())
             arrays = [batch.column(i) for i in passed]
             yield pa.RecordBatch.from_arrays(arrays + [pa.array(x, k) for x, k in zip(made, kinds)], names=names)
@@ -46,7 +50,7 @@ class Remembered:
     works a word out again when it comes back.
     """
 
-    def __init__(self, work_out: Callable[[list[str]], list], max_chars: int = 12_000_000):
+    def __init__(self, work_out: Callable[[list[str]], list], max_chars: int = 4_000_000):
         self.work_out, self.max_chars, self.chars = work_out, max_chars, 0
         self.known: dict = {}
 
