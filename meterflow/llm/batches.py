@@ -4,17 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 
-#: Rows that a task splits into words at a time; it bounds the memory of the word lists.
-SLICE = 500
+#: Bytes of text that a task splits into words at a time; it bounds the memory of the word lists.
+SLICE_BYTES = 2 << 20
+
+
+def slices(batches: Iterable[pa.RecordBatch], column: int, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts batches so that the texts of a slice hold about max_bytes; a longer text has a slice of its own."""
+    for batch in batches:
+        sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), np.int64)
+        ends = np.flatnonzero(np.diff(np.cumsum(sizes) // max_bytes)) + 1
+        for start, end in zip([0, *ends], [*ends, batch.num_rows]):
+            if end > start:
+                yield batch.slice(start, end - start)
 
 
 def append_columns(df: DataFrame, source: str, fields: list[StructField],
-                   make: Callable[[], Callable[[list], list[list]]]) -> DataFrame:
+                   make: Callable[[], Callable[[list], list[list]]], max_bytes: int = SLICE_BYTES) -> DataFrame:
     """Adds columns that plain Python computes from one source column.
 
     `make` runs once per task and returns the function that turns the source
@@ -31,7 +43,7 @@ def append_columns(df: DataFrame, source: str, fields: list[StructField],
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
-        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
+        for batch in slices(batches, at, max_bytes):
             made = work(batch.column(at).to_pylist())
             arrays = [batch.column(i) for i in passed]
             yield pa.RecordBatch.from_arrays(arrays + [pa.array(x, k) for x, k in zip(made, kinds)], names=names)

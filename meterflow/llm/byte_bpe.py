@@ -18,9 +18,10 @@ import functools
 import heapq
 import json
 import re
-import struct
 
+import numpy as np
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField
 
@@ -33,6 +34,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _CUT = re.compile(r" (?=\S)")
 _SPACES_TOGETHER = re.compile(r" (?:\s|\Z)")
 _SHIFT = 24
+_LONG_GAP = 50_000
+_NONE = 1 << 40  # the rank of a pair that forms no token
+_TEXT_BYTES = 4 << 20  # texts whose new words are merged together
 
 
 def read_vocabulary(path: str) -> dict[bytes, int]:
@@ -54,14 +58,16 @@ class CorpusEncoder:
 
     def __init__(self, vocabulary: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.vocabulary = vocabulary
-        self.bytes = [vocabulary[bytes([b])] for b in range(256)]
+        self.bytes = np.array([vocabulary[bytes([b])] for b in range(256)])
         self.find = regex.compile(pattern).findall
-        self.merges = {}
+        merges = {}
         for token, rank in vocabulary.items():
             for i in range(1, len(token)):
                 left, right = vocabulary.get(token[:i]), vocabulary.get(token[i:])
                 if left is not None and right is not None:
-                    self.merges[left << _SHIFT | right] = rank
+                    merges[left << _SHIFT | right] = rank
+        self.pairs = np.array(sorted(merges), np.int64)
+        self.ranks = np.array([merges[pair] for pair in self.pairs.tolist()] + [_NONE], np.int64)
         self.first = Remembered(self._pack)
         self.later = Remembered(lambda parts: self._pack([" " + part for part in parts]))
 
@@ -78,45 +84,65 @@ class CorpusEncoder:
         packed = dict(zip(distinct, self.merge(distinct)))
         return [b"".join(map(packed.__getitem__, own)) for own in words]
 
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the token that each two tokens form, or _NONE."""
+        pair = left << _SHIFT | right
+        at = np.searchsorted(self.pairs, pair)
+        at[self.pairs[np.minimum(at, len(self.pairs) - 1)] != pair] = len(self.pairs)
+        return self.ranks[np.minimum(at, len(self.pairs))]
+
     def merge(self, words: list[bytes]) -> list[bytes]:
         """Applies all merges to all words, in rank order, through the index of pairs."""
-        merges, ids, ends = self.merges, [], []
-        for word in words:
-            whole = self.vocabulary.get(word)
-            ids.extend(map(self.bytes.__getitem__, word) if whole is None else (whole,))
-            ids.append(-1)  # no pair crosses the end of a word
-            ends.append(len(ids) - 1)
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        index: dict[int, list[int]] = {}
-        for at in range(len(ids) - 1):
-            if ids[at] >= 0 and ids[at + 1] >= 0 and (rank := merges.get(ids[at] << _SHIFT | ids[at + 1])) is not None:
-                index.setdefault(rank, []).append(at)
-        ranks = list(index)
-        heapq.heapify(ranks)
-        while ranks:
-            rank = heapq.heappop(ranks)
-            for at in sorted(index.pop(rank)):
-                right = after[at]
-                if ids[at] < 0 or ids[right] < 0 or merges.get(ids[at] << _SHIFT | ids[right]) != rank:
-                    continue  # an earlier merge has used one of the two
-                beyond = after[right]
-                ids[at], ids[right], after[at], before[beyond] = rank, -2, beyond, at
-                for place in (before[at], at):
-                    if place >= 0 and ids[place] >= 0 and ids[after[place]] >= 0:
-                        new = merges.get(ids[place] << _SHIFT | ids[after[place]])
-                        if new is None:
-                            continue
-                        if new in index:
-                            index[new].append(place)
-                        else:
-                            index[new] = [place]
-                            heapq.heappush(ranks, new)
-        packed, start = [], 0
-        for end in ends:
-            own = [i for i in ids[start:end] if i >= 0]
-            packed.append(struct.pack(f"<{len(own)}I", *own))
-            start = end + 1
-        return packed
+        if not words:
+            return []
+        whole = np.array([self.vocabulary.get(word, -1) for word in words])
+        sizes = np.where(whole < 0, [len(word) for word in words], 1)
+        ends = np.cumsum(sizes + 1)
+        ids = np.full(ends[-1] + 1, -1)  # a -1 before each word and after the last: no pair crosses it
+        spelled = np.ones(len(ids), bool)
+        spelled[0] = spelled[ends] = False
+        known = ends[whole >= 0] - 1
+        spelled[known] = False
+        ids[spelled] = self.bytes[np.frombuffer(b"".join(w for w, i in zip(words, whole) if i < 0), np.uint8)]
+        ids[known] = whole[whole >= 0]
+        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        current = np.full(len(ids), _NONE)  # the rank of the pair that starts at each place
+        index: dict[int, list[np.ndarray]] = {}
+        queue: list[int] = []
+
+        def look_up(places: np.ndarray) -> None:
+            current[places] = ranks = self._rank(ids[places], ids[after[places]])
+            found = ranks < _NONE
+            places, ranks = places[found], ranks[found]
+            if not len(places):
+                return
+            order = np.argsort(ranks, kind="stable")
+            places, ranks = places[order], ranks[order]
+            starts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)]
+            for rank, start, end in zip(ranks[starts[:-1]].tolist(), starts, starts[1:]):
+                if rank not in index:
+                    index[rank] = []
+                    heapq.heappush(queue, rank)
+                index[rank].append(places[start:end])
+
+        look_up(np.flatnonzero(spelled))
+        while queue:
+            rank = heapq.heappop(queue)
+            at = np.unique(np.concatenate(index.pop(rank)))
+            at = at[current[at] == rank]  # earlier merges have changed the others
+            overlaps = after[at[:-1]] == at[1:]
+            if overlaps.any():  # as in "aaa": of a run of overlapping pairs, every other one is merged
+                number = np.arange(len(at))
+                start = np.maximum.accumulate(np.where(np.concatenate([[False], overlaps]), 0, number))
+                at = at[(number - start) % 2 == 0]
+            right = after[at]
+            beyond = after[right]
+            ids[at], ids[right], current[right] = rank, -2, _NONE
+            after[at], before[beyond] = beyond, at
+            look_up(np.concatenate([before[at], at]))
+        kept = ids >= 0
+        packed, stops = ids[kept].astype("<u4").tobytes(), (np.cumsum(kept)[ends] * 4).tolist()
+        return [packed[start:end] for start, end in zip([0, *stops], stops)]
 
 
 @functools.lru_cache(maxsize=2)
@@ -141,6 +167,26 @@ def encode(df: DataFrame, vocabulary: dict[bytes, int], text: str = "text", into
             return [[None if t is None else next(packed) for t in texts]]
         return work
 
+    return append_columns(df, text, [StructField(into, BinaryType())], make, _TEXT_BYTES)
+
+
+def encode_by_library(df: DataFrame, vocabulary: dict[bytes, int], text: str = "text", into: str = "ids",
+                      pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The same ids as `encode` gives, from the tiktoken library: faster where most words are new.
+
+    The library can't split very long runs of white space; texts with one go to the other encoder.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def make():
+        known = tiktoken.Encoding("documents", pat_str=pattern, mergeable_ranks=shared.value, special_tokens={})
+
+        def ids(t: str) -> bytes:
+            if len(t) > _LONG_GAP and re.search(rf"\s{{{_LONG_GAP}}}", t):
+                return CorpusEncoder(shared.value, pattern).encode([t])[0]
+            return known.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes()
+        return lambda texts: [[None if t is None else ids(t) for t in texts]]
+
     return append_columns(df, text, [StructField(into, BinaryType())], make)
 
 

@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import Remembered
+from .batches import slices
+from .hashing import ODD, letters_of, mix, word_hashes
 
 #: Random lexicons keep every term, then half, a quarter and so on, eight of each share.
 LEVELS, EACH = 10, 8
 _WIDTH = 8
+_DRAWS = np.array([2 * (k * int(ODD) % (1 << 62)) + 1 for k in range(EACH)], np.uint64)
+#: The smallest lexicon, counted from 0, that keeps a term, by the term's random number.
+_STEP = np.array([number.bit_length() for number in range(1 << LEVELS)])
 
 
-def _terms(text: str | None) -> set[str]:
-    return set((text or "").lower().split())
-
-
-def _hash(words: list[str]) -> list[int]:
-    return [xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words]
+def _terms(texts: list[str | None]) -> list[np.ndarray]:
+    """The sorted hashes of each text's distinct words."""
+    return [np.unique(own) for own in word_hashes([(t or "").lower() for t in texts], letters_of(r"\S"))]
 
 
 def lexicon(df: DataFrame, text: str = "text", min_share: float = 0.0005, max_share: float = 0.1) -> np.ndarray:
@@ -31,15 +30,9 @@ def lexicon(df: DataFrame, text: str = "text", min_share: float = 0.0005, max_sh
     There are at most (distinct terms per document / min_share) of them, however many documents there are.
     """
     def count(batches):
-        known = Remembered(_hash)
-        for batch in batches:
-            found: Counter = Counter()
-            terms = [_terms(t) for t in batch.column(0).to_pylist()]
-            value = known.learn(terms)
-            for own in terms:
-                found.update(own)
-            hashes = np.fromiter(map(value, found), np.uint64, len(found)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(found.values(), pa.int64())], names=["term", "n"])
+        for batch in slices(batches, 0, 4 << 20):
+            terms, found = np.unique(np.concatenate(_terms(batch.column(0).to_pylist())), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(found)], names=["term", "n"])
 
     total = df.count()
     counted = df.select(text).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
@@ -51,28 +44,28 @@ class Fingerprinter:
     """Fingerprints texts against a lexicon."""
 
     def __init__(self, terms: np.ndarray):
-        self.terms, self.known = terms, Remembered(_hash)
+        self.terms = terms
 
     def __call__(self, text: str | None) -> str:
         """Eight hex digits per random lexicon, dashes where the text has none of its terms.
 
         A text without any term of the lexicon is hashed by all its terms.
         """
-        words = _terms(text)
-        value = self.known.learn([words])
-        own = np.sort(np.fromiter(map(value, words), np.uint64, len(words)))
+        own = _terms([text])[0]
         at = np.searchsorted(self.terms, own)
         inside = own[(at < len(self.terms)) & (self.terms[np.minimum(at, len(self.terms) - 1)] == own)] if len(self.terms) else own[:0]
         if not len(inside):
             return xxhash.xxh3_64_hexdigest(own.tobytes())[:_WIDTH] * (LEVELS * EACH)
-        out = []
-        for k in range(EACH):
-            draw = inside * np.uint64(2 * (k * 0x9E3779B97F4A7C15 % (1 << 62)) + 1)
-            draw = (draw ^ (draw >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - LEVELS)
-            for level in range(LEVELS):
-                chosen = inside[draw < (1 << (LEVELS - level))]
-                out.append(xxhash.xxh3_64_hexdigest(chosen.tobytes(), seed=k)[:_WIDTH] if len(chosen) else "-" * _WIDTH)
-        return "".join(out)
+        draw = inside * _DRAWS[:, None]
+        draw = (draw ^ (draw >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - LEVELS)
+        # A lexicon is a part of the next larger one, so the hashes of its terms are summed step by step.
+        step = (_STEP[draw] + np.arange(EACH)[:, None] * (LEVELS + 1)).reshape(-1)
+        hashes, sizes = np.zeros((EACH, LEVELS + 1), np.uint64), np.bincount(step, minlength=EACH * (LEVELS + 1))
+        np.add.at(hashes.reshape(-1), step, np.tile(mix(inside), EACH))
+        hashes = mix(np.cumsum(hashes, axis=1) + _DRAWS[:, None])[:, 1:] >> np.uint64(32)
+        empty = np.cumsum(sizes.reshape(EACH, -1), axis=1)[:, 1:].reshape(-1) == 0
+        shown = hashes.astype(">u4").tobytes().hex()
+        return "".join("-" * _WIDTH if none else shown[i * _WIDTH:(i + 1) * _WIDTH] for i, none in enumerate(empty.tolist()))
 
 
 def likeness(a: str, b: str) -> float:

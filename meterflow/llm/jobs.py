@@ -95,7 +95,7 @@ def _pack(docs: DataFrame) -> DataFrame:
     """Token pieces of documents, each ended by id 0, with their places in training sequences."""
     vocabulary = byte_bpe.read_vocabulary(_vocabulary_file("byte_bpe_50k.json"))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ended = byte_bpe.encode(texts, vocabulary).select("doc_id", F.concat("ids", F.lit(bytes(4))).alias("ids"))
+    ended = byte_bpe.encode_by_library(texts, vocabulary).select("doc_id", F.concat("ids", F.lit(bytes(4))).alias("ids"))
     return packing.pack(packing.cut(ended, capacity=SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 

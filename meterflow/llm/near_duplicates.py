@@ -10,8 +10,6 @@ next point comes too late for every register.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -20,21 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
 from .. import session
-from .batches import Remembered, append_columns
+from .batches import append_columns, slices
+from .hashing import ODD, letters_of, mix, word_hashes
 
 SHINGLE = 5
-_WORD = re.compile(r"\w+")
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def word_hashes(words: list[str]) -> list[int]:
-    return [xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words]
+_LETTER = r"\w"
 
 
 def shingles(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,25 +31,30 @@ def shingles(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return hashes, np.zeros(0, np.int64)
     n, rolled = min(SHINGLE, len(hashes)), np.zeros(max(1, len(hashes) - SHINGLE + 1), np.uint64)
     for i in range(n):
-        rolled = _mix(rolled * _ODD + hashes[i:i + len(rolled)])
+        rolled = mix(rolled * ODD + hashes[i:i + len(rolled)])
     return np.unique(rolled, return_counts=True)
 
 
-def signature(items: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
-    """The BagMinHash registers of a non-empty multiset with whole-number weights."""
-    first = np.full(registers, np.inf)
-    for level in range(int(weights.max()).bit_length()):
+def signatures(multisets: list[tuple[np.ndarray, np.ndarray]], registers: int) -> np.ndarray:
+    """The BagMinHash registers of multisets with whole-number weights, one row each; those of an empty one are infinite."""
+    first = np.full((len(multisets), registers), np.inf)
+    if not multisets:
+        return first
+    owner = np.repeat(np.arange(len(multisets)), [len(items) for items, _ in multisets])
+    items, weights = (np.concatenate(column) for column in zip(*multisets))
+    for level in range(int(weights.max(initial=0)).bit_length()):
         chosen = weights >= 1 << level
-        w, time = weights[chosen], np.zeros(int(chosen.sum()))
-        state = _mix(_mix(items[chosen]) + np.uint64((level + 1) * int(_ODD) % (1 << 64)))
+        own, w, time = owner[chosen], weights[chosen], np.zeros(int(chosen.sum()))
+        state = mix(mix(items[chosen]) + np.uint64((level + 1) * int(ODD) % (1 << 64)))
         while len(state):
-            state = _mix(state + _ODD)
+            state = mix(state + ODD)
             time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)) / (1 << level)
-            early = time < first.max()
-            state, time, w = state[early], time[early], w[early]
-            draw = _mix(state ^ _ODD)
+            early = time < first.max(axis=1)[own]
+            own, state, time, w = own[early], state[early], time[early], w[early]
+            draw = mix(state ^ ODD)
             below = ((1 << level) + (draw >> np.uint64(32)).astype(np.int64) % (1 << level)) <= w
-            np.minimum.at(first, ((draw & np.uint64(0xFFFFFFFF)) % np.uint64(registers)).astype(np.int64)[below], time[below])
+            register = ((draw & np.uint64(0xFFFFFFFF)) % np.uint64(registers)).astype(np.int64)
+            np.minimum.at(first.reshape(-1), (own * registers + register)[below], time[below])
     return first
 
 
@@ -72,15 +65,9 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / max(1, a[1].sum() + b[1].sum() - shared))
 
 
-def _multisets():
-    known = Remembered(word_hashes)
-
-    def read(texts: list):
-        split = [_WORD.findall((t or "").lower()) for t in texts]
-        value = known.learn(split)
-        for words in split:
-            yield shingles(np.fromiter(map(value, words), np.uint64, len(words)))
-    return read
+def multisets(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each text's distinct shingles and their counts."""
+    return [shingles(own) for own in word_hashes([(t or "").lower() for t in texts], letters_of(_LETTER))]
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -88,12 +75,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
               .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
 
     def check(batches):
-        read = _multisets()
-        for batch in batches:
-            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                a, b = part.column("a"), part.column("b")
-                same = [similarity(x, y) >= threshold for x, y in zip(read(part.column("text_a").to_pylist()), read(part.column("text_b").to_pylist()))]
-                yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"]).filter(pa.array(same, pa.bool_()))
+        for part in slices(batches, 2):
+            a, b, text_a, text_b = part.columns
+            same = [similarity(x, y) >= threshold for x, y in zip(multisets(text_a.to_pylist()), multisets(text_b.to_pylist()))]
+            yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"]).filter(pa.array(same, pa.bool_()))
 
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
@@ -134,22 +119,14 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", thres
     spark, folder = df.sparkSession, session.work_dir(df.sparkSession, "near_duplicates")
     docs = df.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
-    def make():
-        read = _multisets()
-
-        def work(texts: list) -> list[list]:
-            out = []
-            for items, weights in read(texts):
-                if not len(items):
-                    out.append([])
-                    continue
-                registers = signature(items, weights, bands * rows).reshape(bands, rows)
-                out.append([xxhash.xxh3_64_intdigest(r.tobytes(), seed=i) - (1 << 63) for i, r in enumerate(registers)])
-            return [out]
-        return work
+    def sign(texts: list) -> list[list]:
+        found = multisets(texts)
+        registers = signatures(found, bands * rows).reshape(len(texts), bands, rows)
+        return [[[xxhash.xxh3_64_intdigest(r.tobytes(), seed=i) - (1 << 63) for i, r in enumerate(own)] if len(items) else []
+                 for (items, _), own in zip(found, registers)]]
 
     keyed = docs.withColumn("key", F.unhex(F.md5("text")))
-    append_columns(keyed, "text", [StructField("bands", ArrayType(LongType()))], make).drop("text").write.parquet(f"{folder}/signatures")
+    append_columns(keyed, "text", [StructField("bands", ArrayType(LongType()))], lambda: sign).drop("text").write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
     first = signed.groupBy("key").agg(F.min("id").alias("same"))
     distinct = signed.join(first.select(F.col("same").alias("id")), "id", "left_semi").dropDuplicates(["id"])

@@ -12,7 +12,7 @@ import tiktoken
 from meterflow import session
 from meterflow.llm import byte_bpe, imatch, language, line_dedup, near_duplicates, packing, quality, toxicity, url_rules, warc
 
-TEXTS = [None, "", " ", "a\n\n b", "don't  stop\t2024!", "é\x85\x1c x", "word " * 3000, "aaaaaaa"]
+TEXTS = [None, "", " ", "a\n\n b", "don't  stop\t2024!", "é\x85\x1c x", "word " * 3000, "aaaaaaa", " " * 60_000 + "a"]
 
 
 def words(seed, n, kinds=900):
@@ -35,6 +35,7 @@ def test_encoding_equals_the_library_and_decodes_back(spark, vocabulary):
         else:
             assert np.frombuffer(row.ids, "<u4").tolist() == known.encode_ordinary(row.text)
             assert bytes(row.decoded).decode() == row.text
+    assert byte_bpe.encode_by_library(df, vocabulary).select("ids").collect() == byte_bpe.encode(df, vocabulary).select("ids").collect()
     assert byte_bpe.encode(df.where("false"), vocabulary).count() == 0
 
 
@@ -91,7 +92,7 @@ def test_near_copies_share_a_group_as_in_brute_force(spark):
     texts += [texts[0], "", None, "two words"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(df).collect()}
-    sets = list(near_duplicates._multisets()(texts))
+    sets = near_duplicates.multisets(texts)
     group = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
@@ -104,7 +105,8 @@ def test_near_copies_share_a_group_as_in_brute_force(spark):
 def test_registers_estimate_weighted_similarity():
     items = np.arange(1, 401, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     a, b = np.full(400, 3), np.where(np.arange(400) < 200, 3, 1)
-    equal = np.mean(near_duplicates.signature(items, a, 2000) == near_duplicates.signature(items, b, 2000))
+    first, second = near_duplicates.signatures([(items, a), (items, b)], 2000)
+    equal = np.mean(first == second)
     assert abs(equal - near_duplicates.similarity((items, a), (items, b))) < 0.05
 
 
