@@ -16,10 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
 from .batches import Remembered, append_columns
+from .hashing import ODD
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _LONGEST_PIECE = 12
 _LONGEST_RUN = 40  # a longer run of letters is scored in parts
+_ONE = np.uint64(1)
+
+
+def _spelling_hash(piece: str) -> int:
+    value = 0
+    for letter in piece:
+        value = (value * int(ODD) + ord(letter) + 1) % (1 << 64)
+    return value
 
 
 @dataclass
@@ -28,12 +37,22 @@ class LanguageModel:
     pieces: dict[str, int]
     log_p: np.ndarray  # piece x language; the last row is for a letter outside the vocabulary
 
-    def word_scores(self, words: list[str]) -> list[np.ndarray | None]:
-        """Per word, the log-likelihood in each language, or None for words without a letter."""
+    def __post_init__(self):
+        known = sorted((_spelling_hash(piece), i) for piece, i in self.pieces.items())
+        self.keys = np.array([key for key, _ in known], np.uint64)
+        self.rows = np.array([i for _, i in known], np.int64)
+
+    def word_scores(self, words: list[str]) -> list[bytes]:
+        """Per word, the log-likelihood in each language as packed doubles; nothing for words without a letter."""
         runs = [[run[i:i + _LONGEST_RUN] for run in _LETTERS.findall(w) for i in range(0, len(run), _LONGEST_RUN)] for w in words]
-        distinct = list({run for own in runs for run in own})
-        value = dict(zip(distinct, self._forward(distinct)))
-        return [sum(value[run] for run in own) if own else None for own in runs]
+        index = {run: i for i, run in enumerate({run for own in runs for run in own})}
+        sizes, packed = np.array([len(own) for own in runs], np.int64), [b""] * len(words)
+        if index:
+            value, filled = self._forward(list(index)), np.flatnonzero(sizes)
+            starts = (np.cumsum(sizes) - sizes)[filled]
+            for at, total in zip(filled.tolist(), np.add.reduceat(value[[index[run] for own in runs for run in own]], starts)):
+                packed[at] = total.tobytes()
+        return packed
 
     def _forward(self, runs: list[str]) -> np.ndarray:
         out = np.zeros((len(runs), len(self.languages)))
@@ -42,15 +61,14 @@ class LanguageModel:
         for i, run in enumerate(runs):
             by_length.setdefault(len(run) + 1, []).append(i)
         for n, at in by_length.items():
-            spelled = ["▁" + runs[i] for i in at]
+            codes = np.frombuffer("".join("▁" + runs[i] for i in at).encode("utf-32-le"), "<u4").reshape(len(at), n).T + _ONE
+            found = self._pieces_at(codes, len(p) - 1)
             ahead = np.zeros((n + 1, len(at), len(self.languages)))
             ahead[0] = 1.0
             scale = np.zeros(out[at].shape)
             for end in range(1, n + 1):
                 for start in range(max(0, end - _LONGEST_PIECE), end):
-                    unknown = len(p) - 2 if end == start + 1 else len(p) - 1
-                    found = [self.pieces.get(s[start:end], unknown) for s in spelled]
-                    ahead[end] += ahead[start] * p[found]
+                    ahead[end] += ahead[start] * p[found[end - start - 1][start]]
                 if end % 8 == 0:  # keep the numbers in range
                     peak = ahead[end].copy()
                     ahead[max(0, end - _LONGEST_PIECE):end + 1] /= peak
@@ -58,6 +76,18 @@ class LanguageModel:
             out[at] = np.log(ahead[n]) + scale
         return out
 
+    def _pieces_at(self, codes: np.ndarray, none: int) -> list[np.ndarray]:
+        """For each piece length, the row of the piece that starts at each place of each word; `none` if there is none there."""
+        found, spelled = [], np.zeros(codes.shape, np.uint64)
+        for length in range(1, min(_LONGEST_PIECE, len(codes)) + 1):
+            spelled = spelled[:len(codes) - length + 1] * ODD + codes[length - 1:]
+            rows = np.full(spelled.shape, none - 1 if length == 1 else none)
+            if len(self.keys):
+                at = np.minimum(np.searchsorted(self.keys, spelled), len(self.keys) - 1)
+                rows = np.where(self.keys[at] == spelled, self.rows[at], rows)
+            found.append(rows)
+        return found
+
 
 def train(labelled: DataFrame, vocabulary: list[str], text: str = "text", lang: str = "lang", max_rows: int = 2000,
           smoothing: float = 0.1) -> LanguageModel:
@@ -101,12 +131,12 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text", into: str
             value = known.learn(split)
             languages, scores = [], []
             for words in split:
-                own = [x for w in words if (x := value(w)) is not None]
-                if not own or not model.languages:
+                own = b"".join(map(value, words))
+                if not own:
                     languages.append("und")
                     scores.append(0.0)
                     continue
-                total = np.sum(own, axis=0)
+                total = np.frombuffer(own).reshape(-1, len(model.languages)).sum(axis=0)
                 best = int(total.argmax())
                 languages.append(model.languages[best])
                 scores.append(float(1 / np.exp(total - total[best]).sum()))
