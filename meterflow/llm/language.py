@@ -61,8 +61,7 @@ class LanguageModel:
         for i, run in enumerate(runs):
             by_length.setdefault(len(run) + 1, []).append(i)
         for n, at in by_length.items():
-            codes = np.frombuffer("".join("▁" + runs[i] for i in at).encode("utf-32-le"), "<u4").reshape(len(at), n).T + _ONE
-            found = self._pieces_at(codes, len(p) - 1)
+            found = self._pieces_at(["▁" + runs[i] for i in at], len(p) - 1)
             ahead = np.zeros((n + 1, len(at), len(self.languages)))
             ahead[0] = 1.0
             scale = np.zeros(out[at].shape)
@@ -76,8 +75,12 @@ class LanguageModel:
             out[at] = np.log(ahead[n]) + scale
         return out
 
-    def _pieces_at(self, codes: np.ndarray, none: int) -> list[np.ndarray]:
-        """For each piece length, the row of the piece that starts at each place of each word; `none` if there is none there."""
+    def _pieces_at(self, words: list[str], none: int) -> list[np.ndarray]:
+        """For words of one length and each piece length: the row of the piece at each place of each word.
+
+        Where no piece fits, the row is `none`, or the one before it for a single letter.
+        """
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), -1).T + _ONE
         found, spelled = [], np.zeros(codes.shape, np.uint64)
         for length in range(1, min(_LONGEST_PIECE, len(codes)) + 1):
             spelled = spelled[:len(codes) - length + 1] * ODD + codes[length - 1:]
@@ -106,14 +109,17 @@ def train(labelled: DataFrame, vocabulary: list[str], text: str = "text", lang:
     words = (rows.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("w")).where("w <> ''")
              .groupBy("lang", F.concat(F.lit("▁"), F.substring("w", 1, _LONGEST_RUN)).alias("w")).count())
     known = {piece: i for i, piece in enumerate(vocabulary) if piece and len(piece) <= _LONGEST_PIECE}
-    counts = np.zeros((len(vocabulary) + 1, max(1, len(languages))))
     column = {language: i for i, language in enumerate(languages)}
+    by_length: dict[int, list[tuple]] = {}
     for row in words.toLocalIterator():
-        w, n, at = row["w"], row["count"], column[row["lang"]]
-        for start in range(len(w)):
-            for end in range(start + 1, min(len(w), start + _LONGEST_PIECE) + 1):
-                if (piece := known.get(w[start:end])) is not None:
-                    counts[piece, at] += n * (end - start) / len(w)
+        by_length.setdefault(len(row["w"]), []).append((row["w"], row["count"], column[row["lang"]]))
+    finder, none = LanguageModel(languages, known, np.zeros(0)), len(vocabulary) + 2
+    counts = np.zeros((none + 1, max(1, len(languages))))
+    for n, rows in by_length.items():
+        spelled, times, spoken = zip(*rows)
+        for length, found in enumerate(finder._pieces_at(spelled, none), 1):
+            np.add.at(counts, (found, np.array(spoken)), np.array(times) * length / n)
+    counts = counts[:-2]
     p = (counts + smoothing) / (counts + smoothing).sum(axis=0)
     return LanguageModel(languages, known, np.log(p))
 
