@@ -18,6 +18,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def spelling_hashes(words: list[str]) -> np.ndarray:
+    """One hash per word, none of them empty: a polynomial in ODD whose coefficients are the code points plus one."""
+    sizes = np.array([len(w) for w in words], np.int64)
+    if not len(sizes):
+        return np.zeros(0, np.uint64)
+    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
+    powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(sizes.max() - 1, ODD)]), dtype=np.uint64)
+    ends = np.cumsum(sizes)
+    return np.add.reduceat(codes * powers[np.repeat(ends, sizes) - 1 - np.arange(len(codes))], ends - sizes)
+
+
 @functools.cache
 def letters_of(pattern: str) -> np.ndarray:
     """For every code point, whether it matches a pattern for one character."""

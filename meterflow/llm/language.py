@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
 from .batches import Remembered, append_columns
-from .hashing import ODD
+from .hashing import ODD, spelling_hashes
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _LONGEST_PIECE = 12
@@ -24,13 +24,6 @@ _LONGEST_RUN = 40  # a longer run of letters is scored in parts
 _ONE = np.uint64(1)
 
 
-def _spelling_hash(piece: str) -> int:
-    value = 0
-    for letter in piece:
-        value = (value * int(ODD) + ord(letter) + 1) % (1 << 64)
-    return value
-
-
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -38,9 +31,9 @@ class LanguageModel:
     log_p: np.ndarray  # piece x language; the last row is for a letter outside the vocabulary
 
     def __post_init__(self):
-        known = sorted((_spelling_hash(piece), i) for piece, i in self.pieces.items())
-        self.keys = np.array([key for key, _ in known], np.uint64)
-        self.rows = np.array([i for _, i in known], np.int64)
+        keys = spelling_hashes(list(self.pieces))
+        order = np.argsort(keys)
+        self.keys, self.rows = keys[order], np.array(list(self.pieces.values()), np.int64)[order]
 
     def word_scores(self, words: list[str]) -> list[bytes]:
         """Per word, the log-likelihood in each language as packed doubles; nothing for words without a letter."""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from .batches import Remembered, append_columns
+from .hashing import ODD, spelling_hashes
 from .logistic import fit_logistic, sigmoid
 
 ORDER = 6
@@ -26,32 +27,49 @@ DISCOUNT = 0.75
 STRONGEST = 3
 
 
+class Spellings:
+    """A number for each of many short spellings, found by their hashes."""
+
+    def __init__(self, values: dict[str, float]):
+        keys = spelling_hashes(list(values))
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], np.array(list(values.values()), float)[order]
+
+    def find(self, hashes: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(hashes), otherwise)
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        return np.where(self.keys[at] == hashes, self.values[at], otherwise)
+
+
 @dataclass
 class ToxicityModel:
-    grams: dict[str, float]  # log-likelihood difference of a character after its context
-    contexts: dict[str, float]  # the same where only the context is known
+    grams: Spellings  # log-likelihood difference of a character after its context
+    contexts: Spellings  # the same where only the context is known
     weights: np.ndarray
     bias: float = 0.0
 
     def evidence(self, words: list[str]) -> list[float]:
-        out = []
-        for word in words:
-            word = f" {word[:200]} "
-            total = 0.0
-            for end in range(2, len(word) + 1):
-                gram = word[max(0, end - ORDER):end]
-                known = self.grams.get(gram)
-                total += self.contexts.get(gram[:-1], 0.0) if known is None else known
-            out.append(total / (len(word) - 1))
-        return out
-
-
-def features(values: list[float]) -> tuple[float, float, float]:
+        """Per word, the difference of its log-likelihoods per character; all words are looked up together."""
+        if not words:
+            return []
+        spelled = [f" {word[:200]} " for word in words]
+        sizes = np.array([len(s) for s in spelled])
+        starts = np.cumsum(sizes) - sizes
+        codes = np.frombuffer("".join(spelled).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
+        place, context = np.arange(len(codes)) - np.repeat(starts, sizes), np.zeros(len(codes), np.uint64)
+        for back in range(ORDER - 1, 0, -1):
+            context = context * ODD + np.where(place >= back, np.roll(codes, back), np.uint64(0))
+        found = self.grams.find(context * ODD + codes, self.contexts.find(context, 0.0))
+        return (np.add.reduceat(np.where(place > 0, found, 0.0), starts) / (sizes - 1)).tolist()
+
+
+def features(values: np.ndarray) -> tuple[float, float, float]:
     """The strongest expression, the mean of the strongest few, and the mean of all."""
-    if not values:
+    if not len(values):
         return 0.0, 0.0, 0.0
-    top = sorted(values)[-STRONGEST:]
-    return top[-1], sum(top) / STRONGEST, sum(values) / len(values)
+    top = np.partition(values, -STRONGEST)[-STRONGEST:] if len(values) > STRONGEST else values
+    return top.max(), top.sum() / STRONGEST, values.mean()
 
 
 def _words(text: str | None) -> list[str]:
@@ -67,7 +85,7 @@ def _measure(df: DataFrame, model: ToxicityModel, text: str, into: str, finish)
         def work(texts: list) -> list[list]:
             split = [_words(t) for t in texts]
             value = known.learn(split)
-            return finish(shared.value, np.array([features([value(w) for w in words]) for words in split]).reshape(-1, 3))
+            return finish(shared.value, np.array([features(np.fromiter(map(value, words), float, len(words))) for words in split]).reshape(-1, 3))
         return work
 
     names = into if isinstance(into, list) else [into]
@@ -96,7 +114,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_row
         F.col("w"), F.greatest(F.lit(1), end - ORDER + 1), F.least(end, F.lit(ORDER))))
     counts = words.select(F.explode(gram).alias("g"), "t", "o").groupBy("g").agg(F.sum("t").alias("t"), F.sum("o").alias("o")).where(F.col("t") + F.col("o") >= min_count)
     table = {r["g"]: (r["t"], r["o"]) for r in counts.toLocalIterator()}
-    model = ToxicityModel(*_differences(table), np.zeros(3))
+    model = ToxicityModel(*map(Spellings, _differences(table)), np.zeros(3))
     measured = _measure(calibrating.select("text", "label"), model, "text", ["a", "b", "c"], lambda _, x: [list(x[:, i]) for i in range(3)])
     data = np.array([[r["a"], r["b"], r["c"], r["label"]] for r in measured.select("a", "b", "c", "label").toLocalIterator()]).reshape(-1, 4)
     model.weights, model.bias = fit_logistic(data[:, :3], data[:, 3])
