@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DoubleType, LongType, StructField
 
-from .batches import Remembered, append_columns
+from .batches import append_columns
+from .hashing import ODD, letters_of, mix
 from .logistic import fit_logistic, sigmoid
 
 BUCKETS = 1 << 15
@@ -28,7 +28,9 @@ def base_counts(text: str) -> tuple[int, ...]:
     if len(words) > 3:
         number = {}
         ids = np.array([number.setdefault(w, len(number)) for w in words], np.int64)
-        pairs = np.unique(ids[:-1] * len(number) + ids[1:], return_inverse=True)[1]
+        pairs = ids[:-1] * len(number) + ids[1:]
+        if len(number) >= 1 << 21:  # three numbers of words would not fit into 64 bits
+            pairs = np.unique(pairs, return_inverse=True)[1]
         _, which, times = np.unique(pairs[:-1] * len(number) + ids[2:], return_inverse=True, return_counts=True)
         twice, inside = times[which] > 1, np.zeros(len(words), bool)
         for shift in range(3):
@@ -37,10 +39,26 @@ def base_counts(text: str) -> tuple[int, ...]:
     return (len(words), len(text) - int(each[9:14].sum() + each[32]), int(each[_SYMBOLS].sum()), len(lines) - len(set(lines)), repeated)
 
 
-def _word_buckets(word: str) -> list[int]:
-    """The hashed features of one word: itself and its character trigrams, capitals and marks included."""
-    spelled = f" {word[:100]} "
-    return [crc32(word.encode("utf-8", "surrogatepass")) % BUCKETS] + [crc32(spelled[i:i + 3].encode("utf-8", "surrogatepass")) % BUCKETS for i in range(len(spelled) - 2)]
+def hashed_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashed features of texts: bucket, weight and the text's number for each word and character trigram.
+
+    A word shares its weight among itself and its trigrams, capitals and marks
+    included; the weights of a text with words add up to 1.
+    """
+    codes = np.frombuffer(f" {' '.join(t or '' for t in texts)} ".encode("utf-32-le", "surrogatepass"), "<u4")
+    inside = letters_of(r"\S")[codes]
+    at = np.flatnonzero(inside)
+    if not len(at):
+        return np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+    spelled = np.where(inside, codes, 32).astype(np.uint64)
+    grams = mix((spelled[at - 1] * ODD + spelled[at]) * ODD + spelled[at + 1])
+    first = np.flatnonzero(~inside[at - 1])
+    lengths = np.diff(first, append=len(at))
+    text = np.searchsorted(np.cumsum([len(t or "") + 1 for t in texts]), at[first])
+    weight = 1 / (1 + lengths) / np.bincount(text)[text]
+    buckets = np.concatenate([grams, mix(np.add.reduceat(grams, first))]) % np.uint64(BUCKETS)
+    return (buckets.astype(np.int64), np.concatenate([np.repeat(weight, lengths), weight]),
+            np.concatenate([np.repeat(text, lengths), text]))
 
 
 @dataclass
@@ -48,13 +66,10 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
-
-    def word_values(self, words: list[str]) -> list[float]:
-        out = []
-        for w in words:
-            own = _word_buckets(w)
-            out.append(float(self.weights[own].sum()) / len(own))
-        return out
+    def good(self, texts: list[str | None]) -> np.ndarray:
+        """The probability that each text is of good quality."""
+        buckets, weight, text = hashed_features(texts)
+        return sigmoid(np.bincount(text, weight * self.weights[buckets], len(texts)) + self.bias)
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "quality", max_rows: int = 6000) -> QualityModel:
@@ -70,27 +85,14 @@ def train(labelled: DataFrame, text: str = "text", label: str = "quality", max_r
         share = F.when(F.col("label") == k, min(1.0, max_rows / 2 / n)).otherwise(share)
     chosen = rows.where(F.pmod("h", F.lit(1000003)) < share * 1000003)
 
+    def pack(texts: list) -> list[list]:
+        buckets, weight, text = hashed_features(texts)
+        keys, same = np.unique(text * BUCKETS + buckets, return_inverse=True)
+        at, values = (keys % BUCKETS).astype("<u4"), np.bincount(same, weight).astype("<f4")
+        edges = np.searchsorted(keys, np.arange(len(texts) + 1) * BUCKETS)
+        return [[at[i:j].tobytes() + values[i:j].tobytes() for i, j in zip(edges, edges[1:])]]
 
-
-    def make():
-        known = Remembered(lambda words: [_word_buckets(w) for w in words], 2_000_000)
-
-        def work(texts: list) -> list[list]:
-            out = []
-            for t in texts:
-                words = t.split()
-                value = known.learn([words])
-                vector = np.zeros(BUCKETS, np.float32)
-                for w in words:
-                    own = value(w)
-                    for b in own:
-                        vector[b] += 1 / len(own)
-                at = np.flatnonzero(vector)
-                out.append(at.astype("<u4").tobytes() + (vector[at] / max(1, len(words))).astype("<f4").tobytes())
-            return [out]
-        return work
-
-    hashed = append_columns(chosen, "text", [StructField("features", BinaryType())], make).select("features", "label", "h")
+    hashed = append_columns(chosen, "text", [StructField("features", BinaryType())], lambda: pack).select("features", "label", "h")
     at, values, row, y, h = [], [], [], [], []
     for i, r in enumerate(hashed.toLocalIterator()):
         half = len(r["features"]) // 2
@@ -124,14 +126,10 @@ def judge(df: DataFrame, model: QualityModel, text: str = "text", threshold: flo
 
     def make():
         model = shared.value
-        known = Remembered(model.word_values)
 
         def work(texts: list) -> list[list]:
             counts = [base_counts(t or "") for t in texts]
-            split = [(t or "").split() for t in texts]
-            value = known.learn(split)
-            z = np.array([sum(map(value, words)) / max(1, len(words)) for words in split]) + model.bias
-            p = sigmoid(z)
+            p = model.good(texts)
             failed = [n[0] < min_words or n[4] > max_repeated * n[0] for n in counts]
             return [*map(list, zip(*counts))] + [failed, p.tolist(), [not f and bool(x >= threshold) for f, x in zip(failed, p)]] if texts else [[]] * 8
         return work
