@@ -10,8 +10,8 @@ expressions and its mean.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,7 +22,9 @@ from .batches import Remembered, append_columns
 from .hashing import ODD, spelling_hashes
 from .logistic import fit_logistic, sigmoid
 
-ORDER = 6
+#: Characters of an expression that are looked at together, and those on which both classes fall back.
+ORDER = 9
+SHARED = 3
 DISCOUNT = 0.75
 STRONGEST = 3
 
@@ -30,10 +32,9 @@ STRONGEST = 3
 class Spellings:
     """A number for each of many short spellings, found by their hashes."""
 
-    def __init__(self, values: dict[str, float]):
-        keys = spelling_hashes(list(values))
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
         order = np.argsort(keys)
-        self.keys, self.values = keys[order], np.array(list(values.values()), float)[order]
+        self.keys, self.values = keys[order], values[order]
 
     def find(self, hashes: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
         if not len(self.keys):
@@ -95,7 +96,8 @@ def _measure(df: DataFrame, model: ToxicityModel, text: str, into: str, finish)
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = 20000, min_count: int = 2) -> ToxicityModel:
     """Fits the two models and the calibration on at most max_rows rows of each class, chosen by a hash of their text.
 
-    Two thirds of the rows give the counts, one third the calibration. Rows
+    Two thirds of the rows give the counts, one third the calibration. A word
+    counts once per document, however often that repeats it. Rows
     with a null text or label are left out. The bound on the rows bounds the
     model; without rows of both classes every document scores 0.5 or its class's share.
     """
@@ -107,46 +109,42 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_row
         share = F.when(F.col("label") == k, min(1.0, max_rows / n)).otherwise(share)
     rows = rows.where(F.pmod("h", F.lit(1000003)) < share * 1000003)
     counting, calibrating = rows.where("pmod(shiftright(h, 20), 3) < 2"), rows.where("pmod(shiftright(h, 20), 3) = 2")
-    words = (counting.select("label", F.explode(F.split(F.lower("text"), r"\s+")).alias("w")).where("w <> ''")
+    words = (counting.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("w")).where("w <> ''")
              .groupBy("w").agg(F.sum("label").alias("t"), F.count("*").alias("n"))
              .select(F.concat(F.lit(" "), F.substring("w", 1, 200), F.lit(" ")).alias("w"), "t", (F.col("n") - F.col("t")).alias("o")))
     gram = F.transform(F.sequence(F.lit(2), F.length("w")), lambda end: F.substring(
         F.col("w"), F.greatest(F.lit(1), end - ORDER + 1), F.least(end, F.lit(ORDER))))
     counts = words.select(F.explode(gram).alias("g"), "t", "o").groupBy("g").agg(F.sum("t").alias("t"), F.sum("o").alias("o")).where(F.col("t") + F.col("o") >= min_count)
-    table = {r["g"]: (r["t"], r["o"]) for r in counts.toLocalIterator()}
-    model = ToxicityModel(*map(Spellings, _differences(table)), np.zeros(3))
+    model = ToxicityModel(*_differences(*_gather(counts)), np.zeros(3))
     measured = _measure(calibrating.select("text", "label"), model, "text", ["a", "b", "c"], lambda _, x: [list(x[:, i]) for i in range(3)])
     data = np.array([[r["a"], r["b"], r["c"], r["label"]] for r in measured.select("a", "b", "c", "label").toLocalIterator()]).reshape(-1, 4)
     model.weights, model.bias = fit_logistic(data[:, :3], data[:, 3])
     return model
 
 
-def _differences(table: dict[str, tuple[int, int]]) -> tuple[dict[str, float], dict[str, float]]:
+def _gather(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Per counted spelling, its counts in both classes and the hashes of itself, its context, its end and the end's context."""
+    rows, hashes, found = counts.toLocalIterator(), [np.zeros((0, 4), np.uint64)], [np.zeros((0, 2))]
+    while part := list(islice(rows, 50_000)):
+        grams = [r["g"] for r in part]
+        ends = [g[-SHARED:] for g in grams]
+        hashes.append(np.column_stack([spelling_hashes(x) for x in (grams, [g[:-1] for g in grams], ends, [e[:-1] for e in ends])]))
+        found.append(np.array([(r["t"], r["o"]) for r in part], float))
+    return np.concatenate(hashes), np.concatenate(found)
+
+
+def _differences(hashes: np.ndarray, counts: np.ndarray) -> tuple[Spellings, Spellings]:
     """Turns counts per class into log-likelihood differences, with continuation counts of both classes as the shared backoff."""
-    totals, kinds = {}, {}
-    followers: dict[str, int] = {}
-    everything: dict[str, int] = {}
-    for gram, (t, o) in table.items():
-        context = gram[:-1]
-        a, b = totals.get(context, (0, 0))
-        totals[context] = (a + t, b + o)
-        a, b = kinds.get(context, (0, 0))
-        kinds[context] = (a + (t > 0), b + (o > 0))
-        short = gram[-(ORDER // 2):]  # in how many longer contexts a short spelling occurs
-        followers[short] = followers.get(short, 0) + 1
-        everything[short[:-1]] = everything.get(short[:-1], 0) + 1
-    grams, contexts = {}, {}
-    for context, (t, o) in totals.items():
-        rest = [DISCOUNT * k / n if n else 1.0 for k, n in zip(kinds[context], (t, o))]
-        contexts[context] = math.log(rest[0] / rest[1])
-    for gram, counts in table.items():
-        short = gram[-(ORDER // 2):]
-        shared = followers[short] / everything[short[:-1]]
-        p = []
-        for count, total, kind in zip(counts, totals[gram[:-1]], kinds[gram[:-1]]):
-            p.append((max(count - DISCOUNT, 0) + DISCOUNT * kind * shared) / total if total else shared)
-        grams[gram] = math.log(p[0] / p[1])
-    return grams, contexts
+    grams, context, end, before = hashes.T
+    contexts, own = np.unique(context, return_inverse=True)
+    totals = np.column_stack([np.bincount(own, c) for c in counts.T])
+    kinds = np.column_stack([np.bincount(own, c > 0) for c in counts.T])
+    # In how many longer contexts an end occurs, of all that share the end's own context.
+    longer = [np.unique(x, return_inverse=True, return_counts=True)[1:] for x in (end, before)]
+    shared = np.divide(*[times[which] for which, times in longer])[:, None]
+    rest = np.where(totals > 0, DISCOUNT * kinds / np.maximum(totals, 1), 1.0)
+    p = np.where(totals[own] > 0, (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * kinds[own] * shared) / np.maximum(totals[own], 1), shared)
+    return Spellings(grams, np.log(p[:, 0] / p[:, 1])), Spellings(contexts, np.log(rest[:, 0] / rest[:, 1]))
 
 
 def score(df: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score") -> DataFrame:
