@@ -83,6 +83,46 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
+def _elements(texts: list[str | None]) -> list[list[np.ndarray]]:
+    """Per text, one number for each shingle and each of its repeats: the overlap of two multisets is that of these sets."""
+    out = []
+    for items, counts in multisets(texts):
+        repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        out.append(mix(np.repeat(items, counts) + repeat.astype(np.uint64) * ODD).view(np.int64))
+    return [out]
+
+
+def _overlapping(texts: DataFrame, threshold: float, folder: str) -> DataFrame:
+    """Every pair (a, b) of texts (id, class_id, text) of different classes that can overlap by the threshold.
+
+    Texts put their elements in one order, the rarest first. From the first
+    element that a pair shares, both must have as many elements left as the
+    threshold asks them to share. So only the first few elements of each text
+    are joined, fewer still for the shorter of the two, and what a large family
+    has in common hardly ever is among them. An element's largest class is not
+    joined with itself.
+    """
+    spark, slack = texts.sparkSession, 1e-6
+    append_columns(texts, "text", [StructField("elements", ArrayType(LongType()))], lambda: _elements).drop("text").write.parquet(f"{folder}/elements")
+    single = spark.read.parquet(f"{folder}/elements").select("id", "class_id", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+    common = single.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = single.join(common, "element").groupBy("id", "class_id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("own"))
+    (ordered.select("id", "class_id", "size", F.size("own").alias("shared"), F.posexplode("own").alias("at", "own"))
+     .select("id", "class_id", "size", (F.col("shared") - F.col("at")).alias("left"), "own.element")
+     .where(F.col("left") >= threshold * F.col("size") - slack).write.parquet(f"{folder}/prefixes"))
+    prefixes = spark.read.parquet(f"{folder}/prefixes")
+    largest = (prefixes.groupBy("element", "class_id").agg(F.count("*").alias("n")).groupBy("element")
+               .agg(F.max(F.struct("n", "class_id"))["class_id"].alias("main"), F.count("*").alias("classes")).where("classes > 1"))
+    placed = prefixes.join(largest, "element").select("element", "id", "class_id", "size", "left", (F.col("class_id") == F.col("main")).alias("main"))
+    share = threshold / (1 + threshold)
+    shorter, longer = placed.where(F.col("left") >= 2 * share * F.col("size") - slack).alias("x"), placed.alias("y")
+    fits = ((F.col("x.element") == F.col("y.element")) & (F.col("x.class_id") != F.col("y.class_id")) & (F.col("x.size") <= F.col("y.size"))
+            & (F.least("x.left", "y.left") >= share * (F.col("x.size") + F.col("y.size")) - slack))
+    pairs = shorter.where("NOT main").join(longer, fits).select("x.id", "y.id").union(
+        shorter.where("main").join(longer.where("NOT main"), fits).select("x.id", "y.id")).toDF("x", "y")
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(id, class_id) of every node of an edge table (a, b); class_id is the smallest id that links lead to.
 
@@ -110,8 +150,10 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", thres
 
     Equal texts are reduced to one before anything else. Texts that share a band
     are compared with the text that shares most bands with others there, and,
-    where they also share the next band, with one more chosen by a hash, so that
-    work stays in proportion to the documents however large a group is. Only
+    where they also share the next band, with one more chosen by a hash. That
+    joins most groups at little cost, however large they are. Where it leaves
+    several classes in one band, every pair of them that can reach the threshold
+    is compared too, so no link between texts that share a band is missed. Only
     pairs whose multisets overlap by the threshold are linked. Ids are whole
     numbers; rows with a null id are left out. Null and empty texts are equal;
     texts without a word have no near copies but equal ones.
@@ -146,5 +188,16 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", thres
     involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     texts = docs.join(involved, "id", "left_semi")
     linked = components(_verified(pairs, texts, threshold))
+    grouped = placed.where("n > 2").join(linked, "id", "left").select("id", "bucket", F.coalesce("class_id", "id").alias("class_id"))
+    divided = grouped.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
+    apart = grouped.join(divided, "bucket", "left_semi").select("id", "class_id").distinct()
+    apart.write.parquet(f"{folder}/apart")
+    apart = spark.read.parquet(f"{folder}/apart")
+    _overlapping(docs.join(apart, "id"), threshold, folder).write.parquet(f"{folder}/more_pairs")
+    more = _verified(spark.read.parquet(f"{folder}/more_pairs"), texts, threshold)
+    joined = components(more.join(apart.toDF("a", "class_a"), "a").join(apart.toDF("b", "class_b"), "b").select(
+        F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+    linked = (linked.select("id", "class_id").union(apart.join(linked, "id", "left_anti").select("id", "class_id"))
+              .join(joined.toDF("class_id", "wider"), "class_id", "left").select("id", F.coalesce("wider", "class_id").alias("class_id")))
     classes = first.join(linked, first.same == linked.id, "left").select("key", F.coalesce("class_id", "same").alias("class_id"))
     return signed.select("id", "key").join(classes, "key").select(F.col("id").alias(id), "class_id")

@@ -102,6 +102,18 @@ def test_near_copies_share_a_group_as_in_brute_force(spark):
     assert found == dict(enumerate(group))
 
 
+def test_pairs_within_a_large_family_of_one_template_are_found(spark):
+    template, texts = words(1, 170, 5000), []
+    for pair in range(500):
+        own = words(pair + 2, 36, 5000)
+        texts += [" ".join(template + own), " ".join(template + own[:-20] + [f"edit{pair}x{i}" for i in range(20)])]
+    sets = near_duplicates.multisets(texts)
+    assert near_duplicates.similarity(sets[0], sets[1]) >= 0.8 > near_duplicates.similarity(sets[0], sets[2])
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(df).collect()}
+    assert found == {i: i // 2 * 2 for i in range(len(texts))}
+
+
 def test_registers_estimate_weighted_similarity():
     items = np.arange(1, 401, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     a, b = np.full(400, 3), np.where(np.arange(400) < 200, 3, 1)
