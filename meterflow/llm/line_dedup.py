@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def drop_boilerplate_lines(df: DataFrame, site: str, page: str, text: str = "text", max_ratio: float = 0.1,
+def drop_boilerplate_lines(df: DataFrame, site: str, page: str, text: str = "text", max_ratio: float = 0.0005,
                            min_pages: int = 3) -> DataFrame:
     """Takes out of `text` the lines that more than max_ratio of the site's pages hold, and adds `lines_dropped`.
 
     The page of a site with the lowest id keeps its copy, so that no passage is
     lost with its last copy, however many pages repeat it. Blank lines stay. A
-    line counts once per page, and needs min_pages pages. Pages without a site
-    form one site. A null text stays null.
+    line counts once per page, and needs min_pages pages, which alone decides on
+    small sites; the ratio keeps chance repeats of a very large site. Pages
+    without a site form one site. A null text stays null.
 
     Lines travel as 64-bit hashes and are counted before the shuffle. A site has
     at most (lines per page / max_ratio) boilerplate lines, so they are gathered

@@ -61,6 +61,14 @@ def test_boilerplate_lines_go_but_for_one_copy(spark):
     assert out[9].text is None and out[10].text == "footer"
 
 
+def test_a_passage_on_few_pages_of_a_large_site_goes_but_for_one_copy(spark):
+    passage = " ".join(words(1, 60))
+    rows = [(i, "large", f"own {i}\n{passage}" if i % 100 == 0 else f"own {i}\nmet twice {i // 2}") for i in range(3000)]
+    out = line_dedup.drop_boilerplate_lines(spark.createDataFrame(rows, "id long, site string, text string"), "site", "id").collect()
+    assert [r.id for r in out if passage in r.text] == [0]
+    assert sum(r.lines_dropped for r in out) == 29 and all(f"own {r.id}" in r.text for r in out)
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_a_packing_plan_places_every_piece_without_overlap(seed):
     draw = random.Random(seed)
