@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
@@ -27,6 +27,9 @@ ORDER = 9
 SHARED = 3
 DISCOUNT = 0.75
 STRONGEST = 3
+#: Longer words, such as whole paragraphs of scripts without spaces, are looked at in parts of so many characters.
+LONGEST_PART = 64
+_STEP = LONGEST_PART - (ORDER - 1)  # parts overlap, so that every character keeps its context
 
 
 class Spellings:
@@ -54,7 +57,7 @@ class ToxicityModel:
         """Per word, the difference of its log-likelihoods per character; all words are looked up together."""
         if not words:
             return []
-        spelled = [f" {word[:200]} " for word in words]
+        spelled = [f" {word} " for word in words]
         sizes = np.array([len(s) for s in spelled])
         starts = np.cumsum(sizes) - sizes
         codes = np.frombuffer("".join(spelled).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
@@ -74,7 +77,14 @@ def features(values: np.ndarray) -> tuple[float, float, float]:
 
 
 def _words(text: str | None) -> list[str]:
-    return (text or "").lower().split()
+    """The words of a text, long ones in overlapping parts."""
+    return [word[i:i + LONGEST_PART] for word in (text or "").lower().split() for i in range(0, max(1, len(word) - ORDER + 1), _STEP)]
+
+
+def _parts(word: Column) -> Column:
+    """The same parts of one word as an array column."""
+    last = F.floor(F.greatest(F.length(word) - ORDER, F.lit(0)) / _STEP).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(word, i * _STEP + 1, F.lit(LONGEST_PART)))
 
 
 def _measure(df: DataFrame, model: ToxicityModel, text: str, into: str, finish) -> DataFrame:
@@ -109,9 +119,9 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_row
         share = F.when(F.col("label") == k, min(1.0, max_rows / n)).otherwise(share)
     rows = rows.where(F.pmod("h", F.lit(1000003)) < share * 1000003)
     counting, calibrating = rows.where("pmod(shiftright(h, 20), 3) < 2"), rows.where("pmod(shiftright(h, 20), 3) = 2")
-    words = (counting.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("w")).where("w <> ''")
+    words = (counting.select("label", F.explode(F.array_distinct(F.flatten(F.transform(F.split(F.lower("text"), r"\s+"), _parts)))).alias("w")).where("w <> ''")
              .groupBy("w").agg(F.sum("label").alias("t"), F.count("*").alias("n"))
-             .select(F.concat(F.lit(" "), F.substring("w", 1, 200), F.lit(" ")).alias("w"), "t", (F.col("n") - F.col("t")).alias("o")))
+             .select(F.concat(F.lit(" "), F.col("w"), F.lit(" ")).alias("w"), "t", (F.col("n") - F.col("t")).alias("o")))
     gram = F.transform(F.sequence(F.lit(2), F.length("w")), lambda end: F.substring(
         F.col("w"), F.greatest(F.lit(1), end - ORDER + 1), F.least(end, F.lit(ORDER))))
     counts = words.select(F.explode(gram).alias("g"), "t", "o").groupBy("g").agg(F.sum("t").alias("t"), F.sum("o").alias("o")).where(F.col("t") + F.col("o") >= min_count)

@@ -150,6 +150,17 @@ def test_classifiers_tell_held_out_rows_apart(spark):
     assert toxicity.score(test.where("false"), toxicity.train(train.where("false"))).count() == 0
 
 
+def test_toxic_expressions_late_in_texts_without_spaces_count(spark):
+    draw, rows = random.Random(0), []
+    ordinary = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(40)]
+    for i in range(400):
+        text = "".join(draw.choices(ordinary, k=120))
+        rows.append((i, text[:450] + "hagbecfdhbgafehcdagh" * (i % 2) + text[450:], i % 2))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score(df.where("doc_id >= 300"), toxicity.train(df.where("doc_id < 300"))).collect()
+    assert np.mean([(r.score >= 0.5) == r.toxic for r in scored]) > 0.95
+
+
 def test_languages_by_their_pieces(spark):
     lines = [("the house and the water", "en"), ("der hund und die katze", "de")] * 30
     model = language.train(spark.createDataFrame(lines, "text string, lang string"), ["▁the", "the", "▁und", "und", "▁d", "er", "w", "at"])
