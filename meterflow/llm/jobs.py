@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
-from . import byte_bpe, imatch, language, line_dedup, near_duplicates, packing, quality, toxicity, url_rules, warc
+from . import alignment, byte_bpe, imatch, language, line_dedup, main_text, manifest, near_duplicates, packing, quality, toxicity, url_rules, warc
 
 #: Hosts and paths that are always allowed or blocked: verdict, host, path.
 LISTED_URLS = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -115,6 +115,35 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
 
 
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle proof for every document, checked against a copy in which half of the texts may have lost their line breaks."""
+    docs = _table(spark, folder, "documents")
+    leaf = lambda text: manifest.leaf_digest("doc_id", "source", "lang", "n_chars", text)
+    copied = F.when(_fold(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", leaf("text").alias("leaf"), leaf(copied).alias("copied_leaf"))
+    proved = manifest.prove(leaves, "source", "doc_id", "leaf", session.work_dir(spark, "manifest"))
+    folded = proved.withColumn("folded_root", manifest.fold("copied_leaf", "path"))
+    return folded.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest("path").alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Aligns two tokenizers on every document, and tells how usual each document's links are in the corpus."""
+    vocabulary = byte_bpe.read_vocabulary(_vocabulary_file("byte_bpe_50k.json"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    aligned = alignment.align(docs, vocabulary, _vocabulary_file("piece_bpe_32k.model"))
+    digests = aligned.withColumn("groups", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)))
+    counted = alignment.with_link_counts(digests, session.work_dir(spark, "alignment"))
+    return counted.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          F.col("groups").alias("groups_sha256"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.extract(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 # Stages of a corpus pipeline: (spark, docs, tables_folder) -> DataFrame.
 
 def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
