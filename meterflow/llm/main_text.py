@@ -16,6 +16,7 @@ from __future__ import annotations
 import html as markup
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -73,7 +74,7 @@ def kind_of(tag: str, attributes: str, inside: int) -> int:
 
 def text_blocks(page: str) -> list[tuple[str, int, int, int, bool]]:
     """The page's blocks in order: text, words, words in links, kind of the element around it, whether a heading."""
-    blocks, open_elements = [], []  # of these, (tag, kind)
+    blocks, open_elements, opened = [], [], Counter()  # of open elements, (tag, kind); how many of each tag
     shown, linked, in_link, heading, kind, at = [], 0, False, False, UNKNOWN, 0
 
     def end_block():
@@ -101,15 +102,18 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, bool]]:
         elif tag in BLOCKS:
             end_block()
             in_link = False
-            tags = [t for t, _ in open_elements]
             if found[2]:
-                if tag in tags:
-                    del open_elements[len(tags) - 1 - tags[::-1].index(tag):]
+                closed = None if opened[tag] else tag
+                while closed != tag:
+                    closed = open_elements.pop()[0]
+                    opened[closed] -= 1
             elif tag not in VOID:
-                if tags and (tags[-1] == "p" or tags[-1] == tag and tag in NEXT_ENDS):
-                    open_elements.pop()
+                last = open_elements[-1][0] if open_elements else None
+                if last == "p" or last == tag and tag in NEXT_ENDS:
+                    opened[open_elements.pop()[0]] -= 1
                 inside = open_elements[-1][1] if open_elements else UNKNOWN
                 open_elements.append((tag, kind_of(tag, found[4], inside)))
+                opened[tag] += 1
             kind = open_elements[-1][1] if open_elements else UNKNOWN
             heading = tag in HEADINGS and not found[2]
     show(page[at:])
