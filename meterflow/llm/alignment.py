@@ -9,7 +9,7 @@ farther; replacing each pointer by its target's pointer, all tokens at once,
 soon leads every token to the last one of its group.
 
 Neither tokenizer joins a visible character with a space after it. Texts are
-therefore cut there, and a part that comes back is not worked out again.
+therefore cut there, and a part that comes back in a batch is worked out once.
 
 A text that is null or empty, or whose tokens don't spell it out exactly, has
 no tokens. Repeated rows are counted each time; an empty table gives an empty
@@ -28,14 +28,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from .batches import Remembered, slices
+from .batches import slices
 from .byte_bpe import SPLIT_PATTERN, CorpusEncoder
 
 # A space and all that follows, up to the next space that a visible character precedes.
 _PART = re.compile(r" (?:[^ ]+|(?<=\s) )*")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 _LONG_GAP = 50_000
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
+_RUN_CHARS = 20_000  # parts that are encoded in one go
 _PIECES = 1 << 32  # a pair of ids in one number: first id * _PIECES + second id
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -64,12 +65,13 @@ def groups_and_links(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray
             break
         target = farther
     # Each stretch between two ends, of either tokenizer, belongs to one linked pair.
-    ends = np.union1d(a_ends, b_ends)
+    ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+    ends = ends[np.diff(ends, prepend=-1) > 0]
     return target[:n] - n, target[n:] - n, np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
 
 
 class Aligner:
-    """Aligns batches of texts; remembers their parts between batches."""
+    """Aligns batches of texts; what they share is worked out once a batch."""
 
     def __init__(self, vocabulary: dict[bytes, int], pieces: SentencePieceProcessor, pattern: str = SPLIT_PATTERN):
         self.vocabulary, self.pattern, self.pieces = vocabulary, pattern, pieces
@@ -79,77 +81,92 @@ class Aligner:
         spelled = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
         self.b_bytes = [piece_bytes(p) for p in spelled]
         self.b_sizes = np.array([len(b) for b in self.b_bytes], np.int64)
+        # Ids as they stand in the text of groups: within a list, and at its end.
+        a, b = range(len(self.a_sizes)), range(len(self.b_sizes))
+        self.shown = [f"{i}{mark}" for ids, marks in ((a, ",|"), (b, ",;")) for mark in marks for i in ids]
         crossing = any(re.search("[^▁]▁", p) for p in spelled)
         self.cut = (lambda text: [text]) if crossing else _PART.findall
-        self.parts = Remembered(self._align, max_chars=8_000_000)
 
-    def _first_ids(self, part: str) -> list[int]:
+    def _first_ids(self, part: str) -> np.ndarray:
         if len(part) > _LONG_GAP and re.search(rf"\s{{{_LONG_GAP}}}", part):  # too long a gap for the library
-            return np.frombuffer(CorpusEncoder(self.vocabulary, self.pattern).encode([part])[0], "<u4").tolist()
-        return self.encoding.encode_ordinary(part)
-
-    def _align(self, parts: list[str]) -> list[tuple | None]:
-        """Per part: numbers of tokens, of groups, the linked pairs, and the groups as text; None if the bytes differ."""
-        b_ids = self.pieces.encode([p[1:] for p in parts], num_threads=1)  # the tokenizer puts the space back
-        out: list = [None] * len(parts)
-        good = [i for i, ids in enumerate(b_ids) if b"".join(map(self.b_bytes.__getitem__, ids)) == parts[i].encode()]
-        if not good:
-            return out
-        a_ids = [self._first_ids(parts[i]) for i in good]
-        b_ids = [b_ids[i] for i in good]
-        a, b = (np.concatenate([np.array(x, np.int64) for x in ids]) for ids in (a_ids, b_ids))
-        a_group, b_group, a_link, b_link = groups_and_links(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]))
-        pairs = a[a_link] * _PIECES + b[b_link]
-        b_ends = np.cumsum([len(x) for x in b_ids])
-        link_ends = np.searchsorted(b_link, b_ends)
-        a_text, b_text = _joined(a, a_group), _joined(b, b_group)
-        groups = [f"{x}|{y}" for x, y in zip(a_text, b_text)]
-        group_ends = np.searchsorted(np.unique(b_group), b_ends)
-        first = link = 0
-        for i, x, y, group_end, link_end in zip(good, a_ids, b_ids, group_ends.tolist(), link_ends.tolist()):
-            out[i] = (len(x), len(y), group_end - first, pairs[link:link_end], ";".join(groups[first:group_end]))
-            first, link = group_end, link_end
-        return out
+            return np.frombuffer(CorpusEncoder(self.vocabulary, self.pattern).encode([part])[0], "<u4").astype(np.int64)
+        return self.encoding.encode_to_numpy(part, disallowed_special=()).astype(np.int64)
+
+    def _encode(self, parts: list[str]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+        """Both tokenizers' ids of parts that stand one after the other; parts that the second can't spell out are left out."""
+        text = "".join(parts)
+        second = self.pieces.encode(text[1:])  # the tokenizer puts the space back
+        if b"".join(map(self.b_bytes.__getitem__, second)) == text.encode():
+            yield parts, self._first_ids(text), np.array(second, np.int64)
+        elif len(parts) > 1:
+            half = len(parts) // 2
+            yield from self._encode(parts[:half])
+            yield from self._encode(parts[half:])
+
+    def _align(self, parts: list[str]) -> tuple[list[str], np.ndarray, list[str], np.ndarray, np.ndarray]:
+        """The parts spelled out by both tokenizers, their COUNTS, their groups as text, all linked pairs, and where each part's begin."""
+        runs, size = [[]], 0
+        for part in parts:
+            if part[-1].isspace():  # it can't be told from white space after it
+                runs.insert(0, [part])
+                continue
+            runs[-1].append(part)
+            size += len(part)
+            if size > _RUN_CHARS:
+                runs.append([])
+                size = 0
+        encoded = [x for run in runs if run for x in self._encode(run)]
+        if not encoded:
+            return [], np.zeros((0, 4), np.int64), [], np.zeros(0, np.int64), np.zeros(0, np.int64)
+        parts = [p for run, _, _ in encoded for p in run]
+        a, b = (np.concatenate([x[k] for x in encoded]) for k in (1, 2))
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        a_group, b_group, a_link, b_link = groups_and_links(a_ends, b_ends)
+        part_ends = np.cumsum([len(p.encode()) for p in parts])
+        token_ends = [np.searchsorted(ends, part_ends) + 1 for ends in (a_ends, b_ends)]
+        last_a, last_b = (np.append(np.diff(g) > 0, True) for g in (a_group, b_group))
+        group_ends, link_ends = np.cumsum(last_b)[token_ends[1] - 1], np.searchsorted(b_link, token_ends[1])
+        counts = np.diff(np.column_stack([*token_ends, group_ends, link_ends]), axis=0, prepend=0)
+
+        n_a, n_b = len(self.a_sizes), len(self.b_sizes)
+        codes = np.concatenate([a + n_a * last_a, 2 * n_a + b + n_b * last_b])
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        shown = list(map(self.shown.__getitem__, codes[order].tolist()))
+        ends = (token_ends[0] + token_ends[1]).tolist()
+        groups = ["".join(shown[start:end]) for start, end in zip([0, *ends], ends)]
+        return parts, counts, groups, a[a_link] * _PIECES + b[b_link], link_ends - counts[:, 3]
 
     def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
-        """Counts and groups of each text, and for every linked pair of a text its (text, pair, links)."""
+        """COUNTS and groups of each text, the distinct linked pairs, and for each pair of a text (text, pair, links)."""
         cut = [self.cut(" " + t) if t else [] for t in texts]
-        known = self.parts.learn(cut)
-        distinct = list(set().union(*cut))
-        place = dict(zip(distinct, range(len(distinct))))
-        values = [known(p) for p in distinct]
-        whole = [all(values[place[p]] for p in set(parts)) for parts in cut]
-        cut = [parts if ok else [] for parts, ok in zip(cut, whole)]
-        groups = [";".join([values[place[p]][4] for p in parts]) for parts in cut]
-
-        lengths = np.array([len(parts) for parts in cut], np.int64)
-        at = np.fromiter((place[p] for parts in cut for p in parts), np.int64, int(lengths.sum()))
-        text = np.repeat(np.arange(len(cut)), lengths)
-        none = (0, 0, 0, np.zeros(0, np.int64), "")
-        values = [v or none for v in values]
-        links = np.array([len(v[3]) for v in values], np.int64)
-        table = np.column_stack([np.array([v[:3] for v in values], np.int64).reshape(-1, 3), links])
-        counts = np.column_stack([np.bincount(text, c[at], len(cut)) for c in table.T]).astype(np.int64)
+        parts, table, shown, pairs, first = self._align(list(set().union(*cut)))
+        place = dict(zip(parts, range(len(parts))))
+        try:
+            found = [list(map(place.__getitem__, own)) for own in cut]
+        except KeyError:  # a part that isn't spelled out leaves its text without tokens
+            found = [list(map(place.__getitem__, own)) if all(p in place for p in own) else [] for own in cut]
+        groups = ["".join(map(shown.__getitem__, own))[:-1] for own in found]
+        text = np.repeat(np.arange(len(found)), [len(own) for own in found])
+        at = np.concatenate([np.array(own, np.int64) for own in found])
+        counts = np.column_stack([np.bincount(text, c[at], len(found)) for c in table.T]).astype(np.int64)
 
         # How often each part stands in each text, then the pairs of those parts.
-        size = max(len(values), 1)
-        part, times = np.unique(text * size + at, return_counts=True)
-        text, at = part // size, part % size
-        pairs = np.concatenate([none[3]] + [v[3] for v in values])
-        spread = np.arange(links[at].sum()) - np.repeat(np.cumsum(links[at]) - links[at], links[at])
-        found, code = np.unique(pairs, return_inverse=True)
-        code = code[np.repeat((np.cumsum(links) - links)[at], links[at]) + spread]
-        size = max(len(found), 1)
-        both, back = np.unique(np.repeat(text, links[at]) * size + code, return_inverse=True)
-        n = np.bincount(back, np.repeat(times, links[at]), len(both)).astype(np.int64)
-        return counts, groups, found, np.column_stack([both // size, both % size, n])
-
-
-def _joined(ids: np.ndarray, group: np.ndarray) -> list[str]:
-    """Decimal ids of each group, joined by commas."""
-    text = list(map(str, ids.tolist()))
-    ends = [*(np.flatnonzero(np.diff(group)) + 1).tolist(), len(text)]
-    return [",".join(text[start:end]) for start, end in zip([0, *ends], ends)]
+        size = max(len(parts), 1)
+        keys = np.sort(text * size + at)
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        both, times = keys[starts], np.diff(starts, append=len(keys))
+        text, at = both // size, both % size
+        links = table[at, 3]
+        spread = np.arange(links.sum()) - np.repeat(np.cumsum(links) - links, links)
+        distinct, code = np.unique(pairs, return_inverse=True)
+        size = max(len(distinct), 1)
+        keys = np.repeat(text, links) * size + code[np.repeat(first[at], links) + spread]
+        order = np.argsort(keys, kind="stable")
+        keys, times = keys[order], np.repeat(times, links)[order]
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        n = np.add.reduceat(times, starts) if len(starts) else times
+        keys = keys[starts]
+        return counts, groups, distinct, np.column_stack([keys // size, keys % size, n])
 
 
 def align(df: DataFrame, vocabulary: dict[bytes, int], pieces_file: str, text: str = "text") -> DataFrame:
