@@ -31,8 +31,8 @@ from sentencepiece import SentencePieceProcessor
 from .batches import slices
 from .byte_bpe import SPLIT_PATTERN, CorpusEncoder
 
-# A space and all that follows, up to the next space that a visible character precedes.
-_PART = re.compile(r" (?:[^ ]+|(?<=\s) )*")
+# A space and all that follows, up to the next space that a visible character precedes; spaces that end a text don't stand alone.
+_PART = re.compile(r" (?:[^ ]+|(?<=\s) | (?= *\Z))*")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 _LONG_GAP = 50_000
 _SLICE_BYTES = 4 << 20
