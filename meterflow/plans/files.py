@@ -12,7 +12,9 @@ from meterflow.functions.text import stamp_file_name
 from meterflow.operators.dispatch import invoice_summary
 from meterflow.operators.lookup import unique_name_lookup as lookup
 from meterflow.operators.templates import DAILY_SUMMARY_TEMPLATE, render_templates as render
+from meterflow.session import work_dir
 from meterflow.sources.landed import LandedTables
+from meterflow.sources.usage_csv import USAGE_COLUMNS, UsageStore, read_usage_exports
 from meterflow.sources.usage_csv import usage_csv_scan as scan_usage
 
 CATALOG_AT = dt.datetime(2025, 2, 3, 6, 0, tzinfo=dt.timezone.utc)
@@ -24,6 +26,16 @@ def usage_csv_scan(spark: SparkSession, root: str, ref_date="2025-01-01") -> Dat
     return scan_usage(LandedTables(spark, root).usage_exports, BillingPeriod.of(ref_date))
 
 
+def land_usage_files(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Land every usage export in `folder` in the usage table, setting records with unreadable minutes aside.
+
+    Returns the current records of both tables. Landing a file again replaces its records.
+    """
+    landed = UsageStore(spark, store or work_dir(spark, "usage"))
+    landed.land(read_usage_exports(spark, folder))
+    return landed.records().select("source_file", *USAGE_COLUMNS, "reason")
+
+
 def unique_name_lookup(spark: SparkSession, root: str, snapshot_at=CATALOG_AT) -> DataFrame:
     """Process names seen in runs resolved against each workspace's listed catalog."""
     t = LandedTables(spark, root)
