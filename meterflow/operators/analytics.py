@@ -131,3 +131,36 @@ def pr_review_latency(prs: DataFrame, reviews: DataFrame, accuracy: int = QUANTI
             .agg(F.count("*").alias("merged_prs"), F.count("hours").alias("reviewed_prs"), q.alias("q"))
             .select("repo", "month", "merged_prs", "reviewed_prs", F.col("q")[0].alias("p50_hours"),
                     F.col("q")[1].alias("p95_hours")))
+
+
+def process_reliability(process_runs: DataFrame, step_runs: DataFrame) -> DataFrame:
+    """How often each unattended process fails per month, at which step, and the minutes its failed runs took.
+
+    Steps are summed per run and step name before they meet the runs, so a
+    process with most of the runs is still summed in parts.
+    """
+    failed = lambda state: F.lower(state) == "failed"
+    runs = distinct_rows(process_runs.where(F.col("started_at").isNotNull()).select(
+        F.col("id").alias("run_id"), F.col("process.id").alias("process_id"), F.col("process.name").alias("process_name"),
+        F.date_format("started_at", "yyyy-MM").alias("month"), "started_at", failed(F.col("state")).alias("failed")), "run_id")
+    steps = (distinct_rows(step_runs.select("id", "process_run_id", "step_name", "state", "duration"), "id")
+             .groupBy("process_run_id", "step_name")
+             .agg(F.sum(minutes_of("duration")).alias("minutes"), F.count_if(failed(F.col("state"))).alias("failures")))
+    key = ["process_id", "month"]
+    zero = F.lit(0).cast("bigint")
+    by_step = (runs.select("run_id", *key, "failed").join(steps, F.col("run_id") == F.col("process_run_id"))
+               .groupBy(*key, "step_name")
+               .agg(F.sum("minutes").alias("minutes"), F.sum(F.when(F.col("failed"), F.col("minutes"))).alias("failed_minutes"),
+                    F.sum(F.when(F.col("failed"), F.col("failures"))).alias("failures")))
+    by_process = runs.groupBy(*key).agg(
+        F.count("*").alias("runs"), F.count_if("failed").alias("failed_runs"),
+        F.max_by(F.struct("process_name"), F.struct("started_at", "run_id")).alias("latest"))
+    # A union keeps the rows of processes without an id together, which a join on the id would lose.
+    every = by_process.unionByName(by_step, allowMissingColumns=True)
+    worst = F.min_by(F.struct("step_name", "failures"), F.when(F.col("failures") > 0, F.struct(-F.col("failures"), F.col("step_name"))))
+    return (every.groupBy(*key)
+            .agg(F.first("latest", ignorenulls=True).alias("latest"), F.sum("runs").alias("runs"), F.sum("failed_runs").alias("failed_runs"),
+                 F.coalesce(F.sum("minutes"), zero).alias("minutes"), F.coalesce(F.sum("failed_minutes"), zero).alias("failed_minutes"),
+                 worst.alias("worst"))
+            .select(*key, "latest.process_name", "runs", "failed_runs", "minutes", "failed_minutes",
+                    F.col("worst.step_name").alias("failing_step"), F.coalesce("worst.failures", zero).alias("failing_step_count")))

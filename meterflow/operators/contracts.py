@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.columns import int_literal
@@ -33,6 +33,7 @@ BILLING_CC = "Billing CC"
 
 DEFAULT_CONSUMPTION_RATE = Decimal("0.50")
 RATE_TYPE = "decimal(18,4)"
+BILLING_TERMS = ("monthly_rate", "included_minutes", "consumption_rate", "bill_day")
 
 
 def field(name: str, fields: str = "custom_fields") -> Column:
@@ -63,12 +64,12 @@ def dropdown(name: str) -> tuple[Column, Column]:
     return label, failed
 
 
-def task_terms(crm_tasks: DataFrame) -> DataFrame:
-    """Typed terms of every CRM task (one row per task, account may be null)."""
+def task_terms(crm_tasks: DataFrame, *keys: str) -> DataFrame:
+    """Typed terms of every CRM task (one row per task, account may be null), with the task's own columns `keys`."""
     service, service_bad = dropdown(SERVICE_TYPE)
     client_type, client_bad = dropdown(CLIENT_TYPE)
     return crm_tasks.select(
-        F.col("id").alias("task_id"), "seq",
+        *keys, F.col("id").alias("task_id"), "seq",
         field(ACCOUNT)["value"].alias("account_number"),
         int_term(LIFETIME).alias("lifetime_minutes"),
         int_term(RATE).alias("monthly_rate"),
@@ -83,13 +84,20 @@ def task_terms(crm_tasks: DataFrame) -> DataFrame:
     )
 
 
-def first_task_per_account(crm_tasks: DataFrame) -> DataFrame:
-    """One row per non-null account number: the lowest-seq task's terms, plus how many tasks carry it."""
-    terms = task_terms(crm_tasks).where(F.col("account_number").isNotNull())
-    cols = [c for c in terms.columns if c != "account_number"]
-    return (terms.groupBy("account_number")
+def first_task_per_account(crm_tasks: DataFrame, *keys: str) -> DataFrame:
+    """One row per non-null account number: the lowest-seq task's terms, plus how many tasks carry it.
+
+    With `keys`, such as a snapshot's time, one row per account number and key.
+    """
+    terms = task_terms(crm_tasks, *keys).where(F.col("account_number").isNotNull())
+    cols = [c for c in terms.columns if c not in ("account_number", *keys)]
+    return (terms.groupBy("account_number", *keys)
             .agg(F.min_by(F.struct(*cols), F.col("seq")).alias("t"), F.count("*").alias("task_count"))
-            .select("account_number", "t.*", "task_count"))
+            .select("account_number", *keys, "t.*", "task_count"))
+
+
+def _bill_day() -> Column:
+    return F.coalesce(F.col("bill_day_value").try_cast("int"), F.lit(0))
 
 
 def contract_terms(crm_tasks: DataFrame) -> DataFrame:
@@ -97,11 +105,40 @@ def contract_terms(crm_tasks: DataFrame) -> DataFrame:
     first = first_task_per_account(crm_tasks)
     return first.select(
         "account_number", "task_id", "lifetime_minutes", "monthly_rate", "included_minutes",
-        "consumption_rate",
-        F.coalesce(F.col("bill_day_value").try_cast("int"), F.lit(0)).alias("bill_day"),
+        "consumption_rate", _bill_day().alias("bill_day"),
         "billing_cc", "prior_field_id", "lifetime_field_id")
 
 
+def contract_changes(snapshots: DataFrame) -> DataFrame:
+    """Every billing term of an account that differs from the CRM snapshot just before.
+
+    An account that a snapshot lacks has no terms there, so it vanishes with
+    the first snapshot that lacks it and is new with the one that has it
+    again. Each account meets only the snapshots around those that have it.
+    """
+    times = snapshots.select("snapshot_at").distinct()
+    in_time = Window.orderBy("snapshot_at")  # one row per snapshot
+    times = times.select("snapshot_at", F.lag("snapshot_at").over(in_time).alias("previous"), F.lead("snapshot_at").over(in_time).alias("next"))
+    amount = lambda c: c.cast("decimal(24,4)")
+    terms = F.struct(*[amount(F.col(c)).alias(c) for c in BILLING_TERMS[:-1]], amount(_bill_day()).alias(BILLING_TERMS[-1]))
+    held = first_task_per_account(snapshots, "snapshot_at").select("account_number", "snapshot_at", terms.alias("terms")).join(times, "snapshot_at")
+
+    of_account = Window.partitionBy("account_number").orderBy("snapshot_at")
+    around = held.withColumns({"held_before": F.lag("snapshot_at").over(of_account), "held_next": F.lead("snapshot_at").over(of_account),
+                               "old": F.lag("terms").over(of_account)})
+    none = F.lit(None).cast(held.schema["terms"].dataType)
+    step = lambda at, before, old, new: F.struct(at.alias("changed_at"), before.alias("previous_at"), old.alias("old"), new.alias("new"))
+    arrived = step(F.col("snapshot_at"), F.col("previous"), F.when(F.col("held_before") == F.col("previous"), F.col("old")).otherwise(none), F.col("terms"))
+    left = step(F.col("next"), F.col("snapshot_at"), F.col("terms"), none)
+    vanished = F.col("next").isNotNull() & ~F.col("held_next").eqNullSafe(F.col("next"))
+    steps = around.select("account_number", F.inline(F.array_compact(F.array(
+        F.when(F.col("previous").isNotNull(), arrived), F.when(vanished, left)))))
+    values = F.array(*[F.struct(F.lit(c).alias("term"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value")) for c in BILLING_TERMS])
+    return (steps.select("account_number", "changed_at", "previous_at", F.inline(values))
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+            .select("account_number", "changed_at", "term", "previous_at", "old_value", "new_value"))
+
+
 def dropdown_decode(crm_tasks: DataFrame) -> DataFrame:
     """Service type and client type per account, resolved from zero-based option indexes."""
     return first_task_per_account(crm_tasks).select(

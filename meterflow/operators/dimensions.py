@@ -107,6 +107,38 @@ def process_sync(listings: DataFrame, registry: DataFrame, workspaces: DataFrame
     return latest_per_id(enrich(listings, registry, workspaces)).select(*DIMENSION_COLUMNS)
 
 
+def process_history(listings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every version of each listed process or assistant, with its period of validity.
+
+    A version begins when the name, kind or workspace of an id differs from its
+    previous listing; a value that comes back later is a new version. A sync
+    that lacks the id changes nothing. An id listed twice in one sync counts
+    as its highest-seq row says.
+    """
+    creds = credentialed_workspaces(registry).select("workspace_id")
+    counted = (listings.join(creds, "workspace_id", "left_semi").groupBy("id", "snapshot_at")
+               .agg(F.max_by(F.struct("name", "kind", "workspace_id"), F.col("seq")).alias("now")))
+    in_time = Window.partitionBy("id").orderBy("snapshot_at")
+    starts = (counted.withColumn("before", F.lag("now").over(in_time))
+              .where(F.col("before").isNull() | ~F.col("now").eqNullSafe(F.col("before"))))
+    return starts.select(
+        F.col("id").alias("process_id"), F.row_number().over(in_time).alias("version"), F.col("now.name").alias("process_name"),
+        "now.kind", "now.workspace_id", F.col("snapshot_at").alias("valid_from"), F.lead("snapshot_at").over(in_time).alias("valid_to"))
+
+
+def as_listed_then(runs: DataFrame, history: DataFrame) -> DataFrame:
+    """Adds to runs the name and workspace that their process had when they started.
+
+    Takes (process_id, started_at, ...). A run before the first listing gets the first version.
+    """
+    known = history.select(
+        F.col("process_id").alias("_id"), F.col("process_name").alias("listed_name"), F.col("workspace_id").alias("listed_workspace_id"),
+        F.when(F.col("version") > 1, F.col("valid_from")).alias("_from"), F.col("valid_to").alias("_to"))
+    then = ((F.col("process_id") == F.col("_id")) & (F.col("_from").isNull() | (F.col("started_at") >= F.col("_from")))
+            & (F.col("_to").isNull() | (F.col("started_at") < F.col("_to"))))
+    return runs.join(known, then, "left").drop("_id", "_from", "_to")
+
+
 def upsert(target: DataFrame, source: DataFrame, synced_at: dt.datetime) -> DataFrame:
     """Type-1 upsert on process_id: source rows replace matches and add new ids; nothing is deleted.
 

@@ -55,3 +55,9 @@ def pr_review_latency(spark: SparkSession, root: str, branch: str = "main") -> D
     from meterflow.operators.digest import merged_prs
     t = LandedTables(spark, root)
     return a.pr_review_latency(merged_prs(t.pull_requests, branch), t.pr_reviews)
+
+
+def process_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """How often each unattended process fails per month, at which step, and how many metered minutes its failed runs took."""
+    t = LandedTables(spark, root)
+    return a.process_reliability(t.process_runs, t.step_runs)

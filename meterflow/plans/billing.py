@@ -12,8 +12,10 @@ from meterflow.operators import invoicing as inv
 from meterflow.operators.contracts import client_contract_join
 from meterflow.operators.metering import assistant_run_export, unattended_usage_export
 from meterflow.operators import reports as rep
+from meterflow.operators.report_files import report_name
 from meterflow.operators.reports import run_detail
 from meterflow.operators.scope import client_scope
+from meterflow.plans.reports import write_report_files
 from meterflow.session import join_path, work_dir
 from meterflow.sinks.exports import export_file_name, write_client_export
 from meterflow.sinks.outbox import Outbox
@@ -46,7 +48,7 @@ def monthly_billing(spark: SparkSession, root: str, ref_date="2025-01-01", net30
     file stops the run), bills all clients at once and writes, under
     `out_dir`: the outcomes and the rejects with their reasons, the invoice
     documents and the CRM counter updates to the outbox (once per client and
-    month), report attachments, the four report tables and the per-client
+    month), report files and their attachments, the four report tables and the per-client
     exports. Rejected clients never stop the others, and a rerun of the same
     month adds nothing new. Returns the outcomes as written.
     """
@@ -75,9 +77,10 @@ def monthly_billing(spark: SparkSession, root: str, ref_date="2025-01-01", net30
     run_concurrently(
         lambda: write_period_table(rejects, join_path(out, "rejects"), label),
         lambda: Outbox(spark, join_path(out, "invoices"), ["client_number", "period"], ["period"]).append(documents),
-        lambda: _record_actions(spark, outcomes, detail, out),
+        lambda: _record_actions(spark, outcomes, detail, period, out),
         *[(lambda n=name, df=sheet: write_period_table(df, join_path(out, "reports", n), label))
           for name, sheet in sheets.items()],
+        lambda: write_report_files(detail, terms, period, join_path(out, "reports")),
         lambda: _write_exports(spark, t, clients, out, period, kind="assistant_processes"),
         lambda: _write_exports(spark, t, clients, out, period, kind="unattended_processes"))
     return outcomes.select(*inv.MONTHLY_BILLING_COLUMNS)
@@ -156,14 +159,14 @@ def lifetime_usage(spark: SparkSession, root: str, ref_dates=BACKFILL_DATES, sto
     return inv.lifetime_usage(table.publish(fresh))
 
 
-def _record_actions(spark: SparkSession, outcome: DataFrame, detail: DataFrame, out: str) -> Outbox:
+def _record_actions(spark: SparkSession, outcome: DataFrame, detail: DataFrame, period: BillingPeriod, out: str) -> Outbox:
     """Append the period's invoice and CRM actions, and report attachments for invoiced clients with a report."""
     actions = inv.billing_actions(outcome)
     box = Outbox(spark, join_path(out, "actions"), ["action", "client_number", "period"], ["period"])
     reports = detail.select("client_number").distinct()
     attach = (outcome.where(F.col("status") == "billed").join(reports, "client_number", "left_semi")
               .select(F.lit("attach_report").alias("action"), "client_number", "period",
-                      F.concat_ws("_", "client_number", F.lit("report"), "period").alias("value")))
+                      report_name(F.col("client_number"), period).alias("value")))
     attachments = Outbox(spark, join_path(out, "attachments"), ["action", "client_number", "period"], ["period"])
     run_concurrently(lambda: box.append(actions), lambda: attachments.append(attach))
     return box
@@ -180,7 +183,7 @@ def outbox_sink(spark: SparkSession, root: str, ref_date="2025-01-01", out_dir:
     outcome = _outcomes(spark, root, [period.ref_date])
     t = LandedTables(spark, root)
     detail = run_detail(client_scope(t.tenant_registry), t.process_runs, t.step_runs, t.assistant_runs, period)
-    box = _record_actions(spark, outcome, detail, out)
+    box = _record_actions(spark, outcome, detail, period, out)
     written = box.read(box.keyed(inv.billing_actions(outcome)).schema)
     return (written.where(F.col("period") == period.minutes_label)
             .select("action", "client_number", "period", "value", "idempotency_key"))

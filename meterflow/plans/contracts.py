@@ -35,6 +35,11 @@ def contract_terms(spark: SparkSession, root: str) -> DataFrame:
     return c.contract_terms(LandedTables(spark, root).crm_tasks)
 
 
+def contract_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of an account's billing terms from one CRM snapshot to the next, to explain why its invoices changed."""
+    return c.contract_changes(LandedTables(spark, root).crm_task_snapshots)
+
+
 def dropdown_decode(spark: SparkSession, root: str) -> DataFrame:
     """Service type and client type per CRM account number."""
     return c.dropdown_decode(LandedTables(spark, root).crm_tasks)

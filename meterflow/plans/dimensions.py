@@ -62,6 +62,13 @@ def process_sync(spark: SparkSession, root: str, store: str | None = None) -> Da
     return published
 
 
+def process_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Publish every version of each process's name, kind and workspace, so that past runs can be reported as they were then."""
+    t = LandedTables(spark, root)
+    history = SnapshotTable(spark, join_path(store or work_dir(spark, "process_history"), "history"))
+    return history.publish(d.process_history(t.process_listings, t.tenant_registry))
+
+
 def process_dim_upsert(spark: SparkSession, root: str, snapshot_at=SYNC_AT, store: str | None = None) -> DataFrame:
     """Apply one sync's rows to the dimension built from the earlier syncs; publish the result.
 

@@ -27,6 +27,8 @@ WORKSPACE_INFO = _s(("workspace_id", StringType()), ("name", StringType()), ("ur
 CRM_TASKS = _s(("id", StringType()), ("name", StringType()),
                ("custom_fields", ArrayType(CUSTOM_FIELD)), ("seq", LongType()))
 
+CRM_TASK_SNAPSHOTS = _s(("snapshot_at", TimestampType()), *[(f.name, f.dataType) for f in CRM_TASKS])
+
 LEDGER_CUSTOMERS = _s(("Id", StringType()), ("FullyQualifiedName", StringType()),
                       ("PrimaryEmailAddr", _s(("Address", StringType()))), ("seq", LongType()))
 
@@ -57,6 +59,12 @@ LEDGER_INVOICES = _s(("Id", StringType()), ("DocNumber", StringType()),
                      ("TotalAmt", DecimalType(18, 2)),
                      ("BillEmail", _s(("Address", StringType()))), ("seq", LongType()))
 
+LEDGER_PAYMENTS = _s(("Id", StringType()), ("CustomerRef", _s(("value", StringType()), ("name", StringType()))),
+                     ("TxnDate", DateType()), ("TotalAmt", DecimalType(18, 2)),
+                     ("Line", ArrayType(_s(("Amount", DecimalType(18, 2)),
+                                           ("LinkedTxn", _s(("TxnId", StringType()), ("TxnType", StringType())))))),
+                     ("seq", LongType()))
+
 PULL_REQUESTS = _s(("id", LongType()), ("repo", StringType()), ("number", LongType()),
                    ("title", StringType()), ("body", StringType()), ("state", StringType()),
                    ("base", StringType()), ("merged_at", TimestampType()), ("user", PERSON),
@@ -69,6 +77,7 @@ LANDED = {
     "tenant_registry": TENANT_REGISTRY,
     "workspace_info": WORKSPACE_INFO,
     "crm_tasks": CRM_TASKS,
+    "crm_task_snapshots": CRM_TASK_SNAPSHOTS,
     "ledger_customers": LEDGER_CUSTOMERS,
     "usage_exports": USAGE_EXPORTS,
     "process_runs": PROCESS_RUNS,
@@ -76,6 +85,7 @@ LANDED = {
     "assistant_runs": ASSISTANT_RUNS,
     "process_listings": PROCESS_LISTINGS,
     "ledger_invoices": LEDGER_INVOICES,
+    "ledger_payments": LEDGER_PAYMENTS,
     "pull_requests": PULL_REQUESTS,
     "pr_reviews": PR_REVIEWS,
 }
