@@ -10,7 +10,8 @@ the client side is the small tenant registry, so no join sees raw facts of
 a hot tenant on one task.
 
 Reject reasons, first failing wins: no_api_key, no_contract, bad_dropdown,
-bad_bill_day, no_customer. A rejected client does not stop the others.
+bad_bill_day, no_customer, bad_amount (an amount too large for an invoice). A
+rejected client does not stop the others.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ CLIENT_MAINTENANCE = "Client (Maintenance)"
 SALES_TERM = "1"
 LONG_DATE = "MMMM dd, yyyy"
 
-REJECT_ORDER = ("no_api_key", "no_contract", "bad_dropdown", "bad_bill_day", "no_customer")
+REJECT_ORDER = ("no_api_key", "no_contract", "bad_dropdown", "bad_bill_day", "no_customer", "bad_amount")
 
 
 def _dates(ref_dates: Iterable) -> list[dt.date]:
@@ -178,17 +179,19 @@ def billing_outcomes(clients: DataFrame, usage_exports: DataFrame, assistant_run
               .when(~F.col("matched"), F.lit("no_contract"))
               .when(~F.col("decode_ok"), F.lit("bad_dropdown"))
               .when(txn.isNull(), F.lit("bad_bill_day"))
-              .when(F.col("customer_reason").isNotNull(), F.lit("no_customer")))
-    wide = (wide.withColumn("reject_reason", reason)
+              .when(F.col("customer_reason").isNotNull(), F.lit("no_customer"))
+              .when(F.col("total_all").isNull(), F.lit("bad_amount")))
+    wide = (wide.withColumn("overage_all", F.greatest(F.col("billable_minutes") - F.col("included_minutes"), F.lit(0)))
+            .withColumn("overage_amount_all",
+                        (F.col("overage_all").cast("decimal(20,0)") * F.col("consumption_rate")).try_cast(MONEY))
+            .withColumn("base_amount_all", F.col("monthly_rate").try_cast(MONEY))
+            .withColumn("total_all", (F.col("base_amount_all") + F.col("overage_amount_all")).try_cast(MONEY))
+            .withColumn("reject_reason", reason)
             .withColumn("status", F.when(F.col("reject_reason").isNull(), F.lit("billed")).otherwise(F.lit("rejected")))
             .withColumn("period", F.date_format("ref_date", "yyyy-MM"))
             .withColumn("txn_date_all", txn)
             .withColumn("due_date_all", due_day(txn, F.col("client_number"), net30))
-            .withColumn("service_end_all", service_end(txn))
-            .withColumn("overage_all", F.greatest(F.col("billable_minutes") - F.col("included_minutes"), F.lit(0)))
-            .withColumn("overage_amount_all",
-                        (F.col("overage_all").cast("decimal(20,0)") * F.col("consumption_rate")).try_cast(MONEY))
-            .withColumn("base_amount_all", F.col("monthly_rate").try_cast(MONEY)))
+            .withColumn("service_end_all", service_end(txn)))
 
     billed = F.col("status") == F.lit("billed")
     keep = lambda c: F.when(billed, F.col(c))
@@ -213,7 +216,7 @@ def billing_outcomes(clients: DataFrame, usage_exports: DataFrame, assistant_run
         keep("overage_all").cast("bigint").alias("overage_minutes"),
         keep("base_amount_all").alias("base_amount"),
         keep("overage_amount_all").alias("overage_amount"),
-        F.when(billed, F.col("base_amount_all") + F.col("overage_amount_all")).cast(MONEY).alias("invoice_total"),
+        keep("total_all").alias("invoice_total"),
         keep("txn_date_all").alias("txn_date"),
         keep("due_date_all").alias("due_date"),
         keep("service_end_all").alias("service_end"),
@@ -267,6 +270,17 @@ def invoice_documents(outcomes: DataFrame) -> DataFrame:
         F.col("invoice_total").alias("total"), F.to_json(document).alias("document"))
 
 
+ITEM_LINES = "Line array<struct<Amount: decimal(18,2), SalesItemLineDetail: struct<ItemRef: struct<value: string>>>>"
+
+
+def written_lines(documents: DataFrame) -> DataFrame:
+    """The lines of queued invoice documents as the ledger will read them, with the run that wrote each."""
+    lines = F.from_json("document", ITEM_LINES)["Line"]
+    return documents.select("client_number", "run", F.posexplode(lines).alias("at", "l")).select(
+        "client_number", (F.col("at") + 1).alias("line_no"), "run", F.col("l.SalesItemLineDetail.ItemRef.value").alias("item_id"),
+        F.col("l.Amount").alias("amount"))
+
+
 def overage_charges(outcomes: DataFrame) -> DataFrame:
     """Overage minutes and cost of every client matched to a CRM task, billed or not."""
     matched = outcomes.where(F.col("matched"))
@@ -275,7 +289,7 @@ def overage_charges(outcomes: DataFrame) -> DataFrame:
         "client_number", F.col("billable_minutes").alias("total_minutes"),
         F.col("contract_included_minutes").alias("included_minutes"), overage.cast("bigint").alias("overage_minutes"),
         "consumption_rate",
-        (overage.cast("decimal(20,0)") * F.col("consumption_rate")).cast(MONEY).alias("overage_cost"))
+        (overage.cast("decimal(20,0)") * F.col("consumption_rate")).try_cast(MONEY).alias("overage_cost"))
 
 
 def billing_rejects(outcomes: DataFrame) -> DataFrame:
@@ -308,16 +322,13 @@ def billing_actions(outcomes: DataFrame) -> DataFrame:
 
     Rejected clients with a CRM task still get their counters updated.
     """
-    invoices = outcomes.where(F.col("status") == "billed").select(
-        F.lit("create_invoice").alias("action"), "client_number", "period",
-        F.col("invoice_total").cast("string").alias("value"))
-    matched = outcomes.where(F.col("matched"))
-    prior = matched.select(F.lit("set_prior_month").alias("action"), "client_number", "period",
-                           F.col("billable_minutes").cast("string").alias("value"))
-    lifetime = matched.select(
-        F.lit("set_lifetime").alias("action"), "client_number", "period",
-        (F.coalesce("lifetime_minutes", F.lit(0)) + F.col("billable_minutes")).cast("string").alias("value"))
-    return invoices.unionByName(prior).unionByName(lifetime)
+    action = lambda name, value: F.struct(F.lit(name).alias("action"), value.cast("string").alias("value"))
+    minutes = F.col("billable_minutes")
+    actions = F.array_compact(F.array(
+        F.when(F.col("status") == "billed", action("create_invoice", F.col("invoice_total"))),
+        F.when(F.col("matched"), action("set_prior_month", minutes)),
+        F.when(F.col("matched"), action("set_lifetime", F.coalesce("lifetime_minutes", F.lit(0)) + minutes))))
+    return outcomes.select("client_number", "period", F.inline(actions)).select("action", "client_number", "period", "value")
 
 
 def period_minutes(outcomes: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.periods import BillingPeriod, add_months, as_date
+from meterflow.functions.columns import SCOPE_LOWER, SCOPE_UPPER
+from meterflow.functions.periods import BillingPeriod, add_months, as_date, in_window
 from meterflow.operators import invoicing as inv
 from meterflow.operators.contracts import client_contract_join
 from meterflow.operators.metering import assistant_run_export, unattended_usage_export
@@ -40,6 +41,59 @@ def _ref_of_run_month(run_month) -> dt.date:
     return add_months(as_date(run_month).replace(day=1), -1)
 
 
+def billing_run(spark: SparkSession, root: str, ref_date="2025-01-01", net30=(), out_dir: str | None = None,
+                lower: int = SCOPE_LOWER, upper: int = SCOPE_UPPER, base_item: str = "base", overage_item: str = "overage",
+                create_invoices: bool = False, update_crm: bool = False, write_files: bool = False, run: int = 1) -> DataFrame:
+    """Bill a month for the clients from `lower` up to `upper`, writing only what is switched on.
+
+    Without a switch this is a dry run: it returns the outcomes and writes
+    nothing. `base_item` and `overage_item` are the ledger's ids of the two
+    invoice items. Invoices and CRM counter updates are recorded once per
+    client and month, whatever runs came before; `run` is kept with each
+    invoice. A run for some clients leaves the others' files and tables alone.
+    """
+    period = BillingPeriod.of(ref_date)
+    label = period.minutes_label
+    t = LandedTables(spark, root)
+    scan_usage(t.usage_exports, period)
+    clients = client_scope(t.tenant_registry, lower, upper)
+    wide = inv.billing_outcomes(clients, t.usage_exports, t.assistant_runs, t.crm_tasks, t.ledger_customers,
+                                [period.ref_date], net30=net30, base_item=base_item, overage_item=overage_item)
+    if not (create_invoices or update_crm or write_files):
+        return wide.select(*inv.MONTHLY_BILLING_COLUMNS)
+
+    out = out_dir or work_dir(spark, "billing_run")
+    everyone = (lower, upper) == (SCOPE_LOWER, SCOPE_UPPER)
+    tables = out if everyone else join_path(out, f"clients-{lower}-{upper}")
+    # The outcomes and the report detail are independent: write both at once, then
+    # build every other effect on the written rows, again as concurrent Spark jobs.
+    first = [lambda: write_period_table(wide, join_path(tables, "outcomes"), label)]
+    if write_files:
+        detail_rows = run_detail(clients, t.process_runs, t.step_runs, t.assistant_runs, period)
+        first.append(lambda: write_period_table(detail_rows, join_path(tables, "reports", "run_detail"), label))
+    outcomes, *details = run_concurrently(*first)
+    rejects = outcomes.where(F.col("status") == "rejected").select("client_number", "reject_reason")
+    steps = [lambda: write_period_table(rejects, join_path(tables, "rejects"), label)]
+    if create_invoices:
+        documents = inv.invoice_documents(outcomes).withColumns({"period": F.lit(label), "run": F.lit(run)})
+        steps.append(lambda: _invoices(spark, out).append(documents))
+    wanted = ["create_invoice"] * create_invoices + ["set_prior_month", "set_lifetime"] * update_crm
+    if wanted:
+        steps.append(lambda: _record_actions(spark, outcomes, wanted, out))
+    if write_files:
+        detail = details[0]
+        terms = client_contract_join(clients, t.crm_tasks)
+        sheets = {"usage_pivot": rep.usage_pivot(detail, period), "daily_compare": rep.daily_compare(detail, period),
+                  "overage_statement": rep.overage_statement(rep.latest_month_total(detail), terms)}
+        steps += [(lambda n=name, df=sheet: write_period_table(df, join_path(tables, "reports", n), label)) for name, sheet in sheets.items()]
+        steps.append(lambda: write_report_files(detail, terms, period, join_path(out, "reports"), join_path(tables, "reports"), everyone))
+        steps += [(lambda k=kind: _write_exports(spark, t, clients, out, period, k, everyone)) for kind in ("assistant_processes", "unattended_processes")]
+        if create_invoices:
+            steps.append(lambda: _attach_reports(spark, outcomes, detail, period, out))
+    run_concurrently(*steps)
+    return outcomes.select(*inv.MONTHLY_BILLING_COLUMNS)
+
+
 def monthly_billing(spark: SparkSession, root: str, ref_date="2025-01-01", net30=(),
                     out_dir: str | None = None) -> DataFrame:
     """The monthly billing run: one outcome per in-scope client, with every effect recorded once.
@@ -52,38 +106,23 @@ def monthly_billing(spark: SparkSession, root: str, ref_date="2025-01-01", net30
     exports. Rejected clients never stop the others, and a rerun of the same
     month adds nothing new. Returns the outcomes as written.
     """
-    period = BillingPeriod.of(ref_date)
-    label = period.minutes_label
-    t = LandedTables(spark, root)
-    scan_usage(t.usage_exports, period)
-    out = out_dir or work_dir(spark, "billing_run")
-    clients = client_scope(t.tenant_registry)
-    wide = inv.billing_outcomes(clients, t.usage_exports, t.assistant_runs, t.crm_tasks, t.ledger_customers,
-                                [period.ref_date], net30=net30)
-    detail_rows = run_detail(clients, t.process_runs, t.step_runs, t.assistant_runs, period)
-    # The outcomes and the report detail are independent: write both at once, then
-    # build every other effect on the written rows, again as concurrent Spark jobs.
-    outcomes, detail = run_concurrently(
-        lambda: write_period_table(wide, join_path(out, "outcomes"), label),
-        lambda: write_period_table(detail_rows, join_path(out, "reports", "run_detail"), label))
-    terms = client_contract_join(clients, t.crm_tasks)
-    sheets = {
-        "usage_pivot": rep.usage_pivot(detail, period),
-        "daily_compare": rep.daily_compare(detail, period),
-        "overage_statement": rep.overage_statement(rep.latest_month_total(detail), terms),
-    }
-    documents = inv.invoice_documents(outcomes).withColumn("period", F.lit(label))
-    rejects = outcomes.where(F.col("status") == "rejected").select("client_number", "reject_reason")
-    run_concurrently(
-        lambda: write_period_table(rejects, join_path(out, "rejects"), label),
-        lambda: Outbox(spark, join_path(out, "invoices"), ["client_number", "period"], ["period"]).append(documents),
-        lambda: _record_actions(spark, outcomes, detail, period, out),
-        *[(lambda n=name, df=sheet: write_period_table(df, join_path(out, "reports", n), label))
-          for name, sheet in sheets.items()],
-        lambda: write_report_files(detail, terms, period, join_path(out, "reports")),
-        lambda: _write_exports(spark, t, clients, out, period, kind="assistant_processes"),
-        lambda: _write_exports(spark, t, clients, out, period, kind="unattended_processes"))
-    return outcomes.select(*inv.MONTHLY_BILLING_COLUMNS)
+    return billing_run(spark, root, ref_date, net30, out_dir, create_invoices=True, update_crm=True, write_files=True)
+
+
+def staged_billing_run(spark: SparkSession, root: str, ref_date="2025-01-01", pilot: int = 10042, base_item: str = "501",
+                       overage_item: str = "502", out_dir: str | None = None) -> DataFrame:
+    """Bill a month in stages: a dry run, one pilot client with all effects, then everyone's invoices.
+
+    Returns the lines of every invoice written, with the number of the run that
+    wrote it. The pilot's invoice isn't written again by the last run.
+    """
+    out = out_dir or work_dir(spark, "staged_billing")
+    items = {"base_item": base_item, "overage_item": overage_item, "out_dir": out}
+    billing_run(spark, root, ref_date, run=1, **items).write.format("noop").mode("overwrite").save()
+    billing_run(spark, root, ref_date, lower=pilot, upper=pilot + 1, create_invoices=True, update_crm=True, write_files=True, run=2, **items)
+    billing_run(spark, root, ref_date, create_invoices=True, run=3, **items)
+    written = _invoices(spark, out).read("client_number string, run int, document string, period string").where(F.col("period") == BillingPeriod.of(ref_date).minutes_label)
+    return inv.written_lines(written)
 
 
 def billing_backfill(spark: SparkSession, root: str, ref_dates=BACKFILL_DATES) -> DataFrame:
@@ -159,38 +198,50 @@ def lifetime_usage(spark: SparkSession, root: str, ref_dates=BACKFILL_DATES, sto
     return inv.lifetime_usage(table.publish(fresh))
 
 
-def _record_actions(spark: SparkSession, outcome: DataFrame, detail: DataFrame, period: BillingPeriod, out: str) -> Outbox:
-    """Append the period's invoice and CRM actions, and report attachments for invoiced clients with a report."""
-    actions = inv.billing_actions(outcome)
+def _invoices(spark: SparkSession, out: str) -> Outbox:
+    return Outbox(spark, join_path(out, "invoices"), ["client_number", "period"], ["period"])
+
+
+def _record_actions(spark: SparkSession, outcome: DataFrame, wanted: list[str], out: str) -> Outbox:
+    """Append the period's invoice and CRM actions of the wanted kinds."""
     box = Outbox(spark, join_path(out, "actions"), ["action", "client_number", "period"], ["period"])
-    reports = detail.select("client_number").distinct()
-    attach = (outcome.where(F.col("status") == "billed").join(reports, "client_number", "left_semi")
+    box.append(inv.billing_actions(outcome).where(F.col("action").isin(wanted)))
+    return box
+
+
+def _attach_reports(spark: SparkSession, outcome: DataFrame, detail: DataFrame, period: BillingPeriod, out: str) -> None:
+    """Append a report attachment for every invoiced client that has a report."""
+    attach = (outcome.where(F.col("status") == "billed").join(detail.select("client_number").distinct(), "client_number", "left_semi")
               .select(F.lit("attach_report").alias("action"), "client_number", "period",
                       report_name(F.col("client_number"), period).alias("value")))
-    attachments = Outbox(spark, join_path(out, "attachments"), ["action", "client_number", "period"], ["period"])
-    run_concurrently(lambda: box.append(actions), lambda: attachments.append(attach))
-    return box
+    Outbox(spark, join_path(out, "attachments"), ["action", "client_number", "period"], ["period"]).append(attach)
 
 
 def outbox_sink(spark: SparkSession, root: str, ref_date="2025-01-01", out_dir: str | None = None) -> DataFrame:
     """Record the period's invoice and CRM actions once per (action, client, period); return the period's outbox.
 
     Report attachments are queued separately, and only for clients that get
-    an invoice and have report rows.
+    an invoice and have report rows. The bill is worked out and written once.
     """
     period = BillingPeriod.of(ref_date)
     out = out_dir or work_dir(spark, "billing_outbox")
-    outcome = _outcomes(spark, root, [period.ref_date])
     t = LandedTables(spark, root)
-    detail = run_detail(client_scope(t.tenant_registry), t.process_runs, t.step_runs, t.assistant_runs, period)
-    box = _record_actions(spark, outcome, detail, period, out)
+    outcome = write_period_table(_outcomes(spark, root, [period.ref_date]), join_path(out, "outcomes"), period.minutes_label)
+    started = lambda runs, which: runs.where(in_window("started_at", period.window(which)))
+    # A client has a report if any of its runs is on it; the minutes don't matter here.
+    reported = started(t.process_runs, "both").select("workspace_id").unionByName(
+        started(t.assistant_runs, "prior").where(F.col("duration").isNotNull()).select("workspace_id"))
+    detail = client_scope(t.tenant_registry).join(reported, "workspace_id", "left_semi")
+    box, _ = run_concurrently(
+        lambda: _record_actions(spark, outcome, ["create_invoice", "set_prior_month", "set_lifetime"], out),
+        lambda: _attach_reports(spark, outcome, detail, period, out))
     written = box.read(box.keyed(inv.billing_actions(outcome)).schema)
     return (written.where(F.col("period") == period.minutes_label)
             .select("action", "client_number", "period", "value", "idempotency_key"))
 
 
 def _write_exports(spark: SparkSession, t: LandedTables, clients: DataFrame, out: str,
-                   period: BillingPeriod, kind: str | None = None) -> DataFrame:
+                   period: BillingPeriod, kind: str | None = None, everyone: bool = True) -> DataFrame:
     """Write the export kinds (or just `kind`) per client for the month; return the manifest of what was written."""
     month = period.minutes_label
     kinds = {
@@ -200,7 +251,7 @@ def _write_exports(spark: SparkSession, t: LandedTables, clients: DataFrame, out
     kinds = {k: build() for k, build in kinds.items() if kind in (None, k)}
     manifests = []
     for kind, rows in kinds.items():
-        path = write_client_export(rows, join_path(out, "exports"), kind, month, whole_month=True)
+        path = write_client_export(rows, join_path(out, "exports"), kind, month, whole_month=everyone)
         schema = rows.withColumn("month", F.lit(month)).schema
         written = (spark.read.schema(schema).parquet(path).where(F.col("month") == month)
                    .groupBy("client_number").agg(F.count("*").alias("n")))

@@ -58,21 +58,27 @@ def contributor_roles(spark: SparkSession, root: str, run_date=RUN_DATE, branch:
                                 dg.display_names(t.pull_requests, t.pr_reviews))
 
 
-def digest_changelog(spark: SparkSession, root: str, branch: str = "main", store: str | None = None) -> DataFrame:
+def digest_changelog(spark: SparkSession, root: str, run_date=None, branch: str = "main", store: str | None = None) -> DataFrame:
     """Each repository's changelog page: one '## <Month Year>' section per month with merges, newest first.
 
-    Sections are kept in a snapshot table keyed by (repo, month); adding a
-    month replaces that month's section and leaves the others, so re-running a
-    month never duplicates it.
+    Sections are kept per month. With a `run_date`, only the month before it is
+    read and its sections are replaced, all others stay as they are; without
+    one, the page is built anew from the whole history.
     """
     t = LandedTables(spark, root)
-    names = dg.display_names(t.pull_requests, t.pr_reviews)
-    sections = dg.markdown_sections(dg.merged_prs(t.pull_requests, branch), t.pr_reviews, names)
-    table = SnapshotTable(spark, join_path(store or work_dir(spark, "changelog"), "sections"))
-    current = table.read(sections.schema)
-    if current is not None:
-        sections = current.join(sections.select("repo", "month"), ["repo", "month"], "left_anti").unionByName(sections)
-    return dg.changelog_pages(table.publish(sections))
+    sections = join_path(store or work_dir(spark, "changelog"), "sections")
+    if run_date is None:
+        rows = _sections(t, dg.merged_prs(t.pull_requests, branch))
+        rows.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(sections)
+    else:
+        month = dg.previous_month(as_date(run_date))
+        rows = _sections(t, dg.merged_prs(t.pull_requests, branch, month))
+        rows.drop("month").write.mode("overwrite").parquet(join_path(sections, f"month={month[0]:%Y-%m}"))
+    return dg.changelog_pages(spark.read.schema(rows.schema).parquet(sections))
+
+
+def _sections(t: LandedTables, prs: DataFrame) -> DataFrame:
+    return dg.markdown_sections(prs, t.pr_reviews, dg.display_names(t.pull_requests, t.pr_reviews))
 
 
 def batch_summarize(spark: SparkSession, root: str, branch: str = "main", summarize=None) -> DataFrame:

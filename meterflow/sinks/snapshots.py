@@ -55,10 +55,11 @@ class SnapshotTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(head[1])
 
-    def publish(self, df: DataFrame) -> DataFrame:
-        """Write `df` as the next snapshot, log it, and return the published rows."""
-        head = self.latest()
-        version = 1 if head is None else head[0] + 1
+    def publish(self, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Write `df` as the next snapshot, or as that of a higher `version`, log it, and return the published rows."""
+        if version is None:
+            head = self.latest()
+            version = 1 if head is None else head[0] + 1
         path = join_path(self.base, f"v{version:06d}-{uuid.uuid4().hex[:8]}")
         df.write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame(

@@ -30,7 +30,7 @@ def merge_latest(current: DataFrame | None, rows: DataFrame) -> DataFrame:
 
 
 def start_process_sync(spark: SparkSession, source: str, store: str, checkpoint: str, registry: DataFrame,
-                       workspaces: DataFrame, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                       workspaces: DataFrame, files_per_batch: int = 1000, available_now: bool = True) -> StreamingQuery:
     listings = spark.readStream.schema(PROCESS_LISTINGS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     table = SnapshotTable(spark, join_path(store, "dimension"))
 
