@@ -77,7 +77,7 @@ def unattended_source_reconciliation(clients: DataFrame, usage_exports: DataFram
     """Usage-file minutes against step-metered minutes per client and month."""
     labels = [f"{m.year:04d}-{m.month:02d}" for m in months]
     files = [BillingPeriod(m.replace(day=1)).usage_file for m in months]
-    csv = (usage_lines(usage_exports.where(F.col("source_file").isin(files)))
+    csv = (usage_lines(usage_exports.where(F.col("source_file").isin(files)), columns=("organization_id", "total_run_minutes"))
            .groupBy("organization_id", usage_month_of_file("source_file").alias("month"))
            .agg(F.coalesce(F.sum("total_run_minutes"), F.lit(0)).cast("bigint").alias("csv_minutes")))
     lo = utc_midnight(min(months).replace(day=1))

@@ -27,7 +27,7 @@ from meterflow.functions.columns import minutes_of
 from meterflow.functions.periods import BillingPeriod, add_months, usage_month_of_file, utc_midnight
 from meterflow.operators.contracts import RATE_TYPE, client_contract_join
 from meterflow.operators.customers import customer_prefix_join
-from meterflow.operators.metering import distinct_rows
+from meterflow.operators.metering import distinct_rows, usage_lines
 
 MONEY = "decimal(18,2)"
 
@@ -62,7 +62,7 @@ def with_periods(clients: DataFrame, ref_dates: Sequence[dt.date]) -> DataFrame:
 def csv_minutes_by_period(usage_exports: DataFrame, ref_dates: Sequence[dt.date]) -> DataFrame:
     """(organization_id, ref_date, csv_minutes) from the usage file of each period's month."""
     files = [BillingPeriod(d).usage_file for d in ref_dates]
-    lines = distinct_rows(usage_exports.where(F.col("source_file").isin(files)), "source_file", "line_no")
+    lines = usage_lines(usage_exports.where(F.col("source_file").isin(files)), columns=("organization_id", "total_run_minutes"))
     keyed = lines.withColumn("ref_date", F.to_date(F.concat(usage_month_of_file("source_file"), F.lit("-01"))))
     return (keyed.groupBy("organization_id", "ref_date")
             .agg(F.coalesce(F.sum("total_run_minutes"), F.lit(0)).cast("bigint").alias("csv_minutes")))

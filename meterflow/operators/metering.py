@@ -132,9 +132,9 @@ def runs_in_period(process_runs: DataFrame, assistant_runs: DataFrame, period: B
 
 # --------------------------------------------------------------- usage files
 
-def usage_lines(usage_exports: DataFrame, source_file: str | None = None) -> DataFrame:
-    """Distinct usage lines (source_file, line_no), optionally of one file."""
-    df = usage_exports
+def usage_lines(usage_exports: DataFrame, source_file: str | None = None, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Distinct usage lines (source_file, line_no), optionally of one file and with only some other columns."""
+    df = usage_exports if columns is None else usage_exports.select("source_file", "line_no", *columns)
     if source_file is not None:
         df = df.where(F.col("source_file") == F.lit(source_file))
     return distinct_rows(df, "source_file", "line_no")
@@ -160,7 +160,8 @@ def unattended_minutes(clients: DataFrame, usage_exports: DataFrame, period: Bil
 
     The organization name is the one on the client's lowest line, as given (it may be null).
     """
-    per_org = usage_by_organization(usage_lines(usage_exports, period.usage_file))
+    needed = ("organization_id", "organization_name", "total_run_minutes")
+    per_org = usage_by_organization(usage_lines(usage_exports, period.usage_file, needed))
     return (clients.select("client_number", "organization_id")
             .join(per_org, "organization_id", "left")
             .select("client_number", "organization_id",
@@ -188,8 +189,7 @@ def billable_minutes(clients: DataFrame, usage_exports: DataFrame, assistant_run
     """
     if assistant_period not in ("prior", "current"):
         raise ValueError("assistant_period must be 'prior' or 'current'")
-    per_org = usage_minutes_by_organization(usage_lines(usage_exports.select(
-        "source_file", "line_no", "organization_id", "total_run_minutes"), period.usage_file))
+    per_org = usage_minutes_by_organization(usage_lines(usage_exports, period.usage_file, ("organization_id", "total_run_minutes")))
     per_ws = assistant_minutes(assistant_runs, period, assistant_period)
     return (clients.select("client_number", "organization_id", "workspace_id")
             .join(per_org.select("organization_id", F.col("minutes").alias("csv")), "organization_id", "left")
@@ -221,7 +221,8 @@ def assistant_run_export(clients: DataFrame, workspaces: DataFrame, assistant_ru
 def csv_usage_by_month(usage_exports: DataFrame) -> DataFrame:
     """Unattended and on-demand minutes per organization and usage month over all landed files."""
     from meterflow.functions.periods import usage_month_of_file
-    lines = usage_lines(usage_exports).withColumn("usage_month", usage_month_of_file("source_file"))
+    needed = ("organization_id", "process_id", "total_run_minutes", "on_demand_run_minutes")
+    lines = usage_lines(usage_exports, columns=needed).withColumn("usage_month", usage_month_of_file("source_file"))
     return (lines.groupBy("organization_id", "usage_month")
             .agg(F.count("*").alias("lines"),
                  F.count_distinct("process_id").alias("processes"),

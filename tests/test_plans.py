@@ -1,6 +1,6 @@
 """Plan shape: filters reach the scans, unused columns are not read, no Python runs in metering."""
 
-from meterflow.plans import analytics, metering, reports
+from meterflow.plans import analytics, billing, metering, reports
 
 
 def formatted(df) -> str:
@@ -45,3 +45,10 @@ def test_no_python_and_no_cartesian_products_in_metering_jobs(spark, sf001):
         plan = formatted(df)
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan
+
+
+def test_billing_reads_only_four_columns_of_the_usage_lines(spark, sf001):
+    for df in (billing.overage_charges(spark, sf001), billing.billing_backfill(spark, sf001)):
+        for pushed, schema in scans(formatted(df))["usage_exports.parquet"]:
+            assert "source_file" in pushed
+            assert all(name not in schema for name in ("organization_name", "process_name", "process_id", "on_demand"))
