@@ -59,7 +59,7 @@ def csv_values(records: DataFrame, columns: list[str]) -> DataFrame:
     width = headers.agg(F.max(F.length(F.regexp_replace("text", "[^,]", "")))).first()[0] or 0
     schema = ", ".join(f"c{i} string" for i in range(width + 1))
     cells = lambda text: F.array(*[F.from_csv(text, schema, CSV_OPTIONS)[f"c{i}"] for i in range(width + 1)])
-    names = F.transform(cells(F.regexp_replace("text", "^﻿", "")), lambda c: F.trim(c))
+    names = F.transform(cells(F.regexp_replace("text", "^\ufeff", "")), lambda c: F.trim(c))
     place = lambda name: F.when(F.array_contains("names", name), F.array_position("names", F.lit(name)).cast("int")).otherwise(
         F.raise_error(F.concat(F.lit(f"no column '{name}' in "), F.col("path"))).cast("int"))
     places = headers.select("path", names.alias("names")).select("path", F.array(*[place(c) for c in columns]).alias("places"))
