@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
-from . import alignment, byte_bpe, imatch, language, line_dedup, main_text, manifest, near_duplicates, packing, quality, toxicity, url_rules, warc
+from . import alignment, byte_bpe, imatch, labelled, language, line_dedup, main_text, manifest, near_duplicates, packing, quality, toxicity, url_rules, warc
 
 #: Hosts and paths that are always allowed or blocked: verdict, host, path.
 LISTED_URLS = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -56,9 +56,9 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores every document for toxicity with models that have not seen a third of the labels."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.where(_fold(3) != 1).join(labels, "doc_id"))
-    return toxicity.score(docs, model).select("doc_id", (_fold(3) == 1).alias("held_out"), "score",
+    labels = _table(spark, folder, "labels").where(_fold(3) != 1)
+    model = toxicity.train(labelled.sample(docs, labels, "toxic", toxicity.MAX_ROWS))
+    return toxicity.score(docs, model).select("doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score",
                                               (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
@@ -68,7 +68,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     from sentencepiece import SentencePieceProcessor
     pieces = SentencePieceProcessor(model_file=_vocabulary_file("piece_bpe_32k.model"))
     model = language.train(docs.where(_fold(4) != 2), [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())])
-    return language.identify(docs.select("doc_id", "text"), model).select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+    return language.identify(docs.select("doc_id", "text"), model).select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,8 +106,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judges every document by the base rules and the quality model."""
-    docs, labels = _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels").select("doc_id", "quality")
-    return quality.judge(docs, quality.train(docs.join(labels, "doc_id"))).drop("text")
+    docs, labels = _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels")
+    return quality.judge(docs, quality.train(labelled.sample(docs, labels, "quality", quality.MAX_ROWS // 2))).drop("text")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,13 +148,13 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are not toxic."""
-    model = toxicity.train(docs.select("doc_id", "text").join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.train(labelled.sample(docs.select("doc_id", "text"), _table(spark, folder, "labels"), "toxic", toxicity.MAX_ROWS))
     return toxicity.score(docs, model, into="_toxicity").where(F.col("_toxicity") < TOXIC_FROM).select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    model = quality.train(docs.select("doc_id", "text").join(_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id"))
+    model = quality.train(labelled.sample(docs.select("doc_id", "text"), _table(spark, folder, "labels"), "quality", quality.MAX_ROWS // 2))
     return quality.judge(docs, model).where("kept").select(docs.columns)
 
 

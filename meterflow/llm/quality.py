@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from .hashing import ODD, letters_of, mix
 from .logistic import fit_logistic, sigmoid
 
 BUCKETS = 1 << 15
+#: Labelled rows that a model learns from at most.
+MAX_ROWS = 6000
 _SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -72,7 +75,7 @@ class QualityModel:
         return sigmoid(np.bincount(text, weight * self.weights[buckets], len(texts)) + self.bias)
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "quality", max_rows: int = 6000) -> QualityModel:
+def train(labelled: DataFrame, text: str = "text", label: str = "quality", max_rows: int = MAX_ROWS) -> QualityModel:
     """Fits the regression on at most about max_rows labelled rows, half of each class where there are enough.
 
     Rows are chosen by a hash of their text; a third of them calibrates the
@@ -93,28 +96,30 @@ def train(labelled: DataFrame, text: str = "text", label: str = "quality", max_r
         return [[at[i:j].tobytes() + values[i:j].tobytes() for i, j in zip(edges, edges[1:])]]
 
     hashed = append_columns(chosen, "text", [StructField("features", BinaryType())], lambda: pack).select("features", "label", "h")
-    at, values, row, y, h = [], [], [], [], []
-    for i, r in enumerate(hashed.toLocalIterator()):
-        half = len(r["features"]) // 2
-        at.append(np.frombuffer(r["features"][:half], "<u4"))
-        values.append(np.frombuffer(r["features"][half:], "<f4"))
-        row.append(np.full(len(at[-1]), i))
-        y.append(r["label"])
-        h.append(r["h"])
+    blocks, y, h, rows = [], [], [], hashed.toLocalIterator()
+    while part := list(islice(rows, 500)):  # the features stay packed, and each step looks at one block at a time
+        sizes = [len(r["features"]) // 8 for r in part]
+        blocks.append((np.concatenate([np.frombuffer(r["features"], "<u4", n) for r, n in zip(part, sizes)]),
+                       np.concatenate([np.frombuffer(r["features"], "<f4", n, 4 * n) for r, n in zip(part, sizes)]),
+                       np.repeat(np.arange(len(y), len(y) + len(part), dtype=np.int32), sizes)))
+        y += [r["label"] for r in part]
+        h += [r["h"] for r in part]
     if len(set(y)) < 2:
         return QualityModel(np.zeros(BUCKETS), 3.0 if not y or y[0] else -3.0)
-    at, values, row, y = np.concatenate(at).astype(np.int64), np.concatenate(values).astype(np.float64), np.concatenate(row), np.array(y, float)
-    own = (np.array(h) >> 20) % 3 < 2
+    y, own = np.array(y, float), (np.array(h) >> 20) % 3 < 2
     balance = np.where(y == 1, 0.5 / max(1, y[own].sum()), 0.5 / max(1, (1 - y[own]).sum())) * own
-    weights, bias, seen, before = np.zeros(BUCKETS), 0.0, np.full(BUCKETS, 1e-8), len(y)
+    weights, bias, seen = np.zeros(BUCKETS), 0.0, np.full(BUCKETS, 1e-8)
+
+    def evidence() -> np.ndarray:
+        return sum(np.bincount(row, values * weights[at], len(y)) for at, values, row in blocks) + bias
+
     for _ in range(150):  # gradient steps scaled per feature
-        z = np.bincount(row, values * weights[at], before) + bias
-        slip = (sigmoid(z) - y) * balance
-        slope = np.bincount(at, values * slip[row], BUCKETS) + 1e-7 * weights
+        slip = (sigmoid(evidence()) - y) * balance
+        slope = sum(np.bincount(at, values * slip[row], BUCKETS) for at, values, row in blocks) + 1e-7 * weights
         seen += slope ** 2
         weights -= 1.0 * slope / np.sqrt(seen)
         bias -= slip.sum()
-    z = np.bincount(row, values * weights[at], before) + bias
+    z = evidence()
     slope, shift = fit_logistic(z[~own, None], y[~own]) if len(set(y[~own])) > 1 else (np.ones(1), 0.0)
     return QualityModel(weights * slope[0], float(bias * slope[0] + shift))
 

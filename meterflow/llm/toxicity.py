@@ -11,9 +11,9 @@ expressions and its mean.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
@@ -27,6 +27,8 @@ ORDER = 9
 SHARED = 3
 DISCOUNT = 0.75
 STRONGEST = 3
+#: Labelled rows of each class that a model learns from at most.
+MAX_ROWS = 20000
 #: Longer words, such as whole paragraphs of scripts without spaces, are looked at in parts of so many characters.
 LONGEST_PART = 64
 _STEP = LONGEST_PART - (ORDER - 1)  # parts overlap, so that every character keeps its context
@@ -103,11 +105,12 @@ def _measure(df: DataFrame, model: ToxicityModel, text: str, into: str, finish)
     return append_columns(df, text, [StructField(n, DoubleType()) for n in names], make)
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = 20000, min_count: int = 2) -> ToxicityModel:
+def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = MAX_ROWS, min_count: int = 2) -> ToxicityModel:
     """Fits the two models and the calibration on at most max_rows rows of each class, chosen by a hash of their text.
 
     Two thirds of the rows give the counts, one third the calibration. A word
-    counts once per document, however often that repeats it. Rows
+    counts once per document, however often that repeats it; a spelling counted
+    fewer than min_count times in all is left to the backoff. Rows
     with a null text or label are left out. The bound on the rows bounds the
     model; without rows of both classes every document scores 0.5 or its class's share.
     """
@@ -125,26 +128,19 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_row
     gram = F.transform(F.sequence(F.lit(2), F.length("w")), lambda end: F.substring(
         F.col("w"), F.greatest(F.lit(1), end - ORDER + 1), F.least(end, F.lit(ORDER))))
     counts = words.select(F.explode(gram).alias("g"), "t", "o").groupBy("g").agg(F.sum("t").alias("t"), F.sum("o").alias("o")).where(F.col("t") + F.col("o") >= min_count)
-    model = ToxicityModel(*_differences(*_gather(counts)), np.zeros(3))
+    model = ToxicityModel(*_models(counts), np.zeros(3))
     measured = _measure(calibrating.select("text", "label"), model, "text", ["a", "b", "c"], lambda _, x: [list(x[:, i]) for i in range(3)])
     data = np.array([[r["a"], r["b"], r["c"], r["label"]] for r in measured.select("a", "b", "c", "label").toLocalIterator()]).reshape(-1, 4)
     model.weights, model.bias = fit_logistic(data[:, :3], data[:, 3])
     return model
 
 
-def _gather(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Per counted spelling, its counts in both classes and the hashes of itself, its context, its end and the end's context."""
-    rows, hashes, found = counts.toLocalIterator(), [np.zeros((0, 4), np.uint64)], [np.zeros((0, 2))]
-    while part := list(islice(rows, 50_000)):
-        grams = [r["g"] for r in part]
-        ends = [g[-SHARED:] for g in grams]
-        hashes.append(np.column_stack([spelling_hashes(x) for x in (grams, [g[:-1] for g in grams], ends, [e[:-1] for e in ends])]))
-        found.append(np.array([(r["t"], r["o"]) for r in part], float))
-    return np.concatenate(hashes), np.concatenate(found)
+def _differences(hashes: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Log-likelihood differences of spellings and of their contexts, each with its hashes.
 
-
-def _differences(hashes: np.ndarray, counts: np.ndarray) -> tuple[Spellings, Spellings]:
-    """Turns counts per class into log-likelihood differences, with continuation counts of both classes as the shared backoff."""
+    Takes the hashes of every spelling, its context, its end and the end's context,
+    and its counts per class. Continuation counts of both classes are the shared backoff.
+    """
     grams, context, end, before = hashes.T
     contexts, own = np.unique(context, return_inverse=True)
     totals = np.column_stack([np.bincount(own, c) for c in counts.T])
@@ -154,7 +150,33 @@ def _differences(hashes: np.ndarray, counts: np.ndarray) -> tuple[Spellings, Spe
     shared = np.divide(*[times[which] for which, times in longer])[:, None]
     rest = np.where(totals > 0, DISCOUNT * kinds / np.maximum(totals, 1), 1.0)
     p = np.where(totals[own] > 0, (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * kinds[own] * shared) / np.maximum(totals[own], 1), shared)
-    return Spellings(grams, np.log(p[:, 0] / p[:, 1])), Spellings(contexts, np.log(rest[:, 0] / rest[:, 1]))
+    return [(grams, np.log(p[:, 0] / p[:, 1])), (contexts, np.log(rest[:, 0] / rest[:, 1]))]
+
+
+def _models(counts: DataFrame) -> tuple[Spellings, Spellings]:
+    """The differences of all counted spellings (g, t, o), worked out where the counts lie.
+
+    Spellings whose ends have one context in common need only each other, so they
+    are dealt by it. Hashes and differences come back packed, 12 bytes each.
+    """
+    size = F.length("g")
+    before = F.substring(F.col("g"), F.greatest(F.lit(1), size - SHARED + 1), F.least(size, F.lit(SHARED)) - 1)
+
+    def work(batches):
+        hashes, found = [], []
+        for batch in batches:
+            grams = batch.column(0).to_pylist()
+            ends = [g[-SHARED:] for g in grams]
+            hashes.append(np.column_stack([spelling_hashes(x) for x in (grams, [g[:-1] for g in grams], ends, [e[:-1] for e in ends])]))
+            found.append(np.column_stack([batch.column(i).to_numpy() for i in (1, 2)]).astype(float))
+        if hashes:
+            keys, values = zip(*_differences(np.concatenate(hashes), np.concatenate(found)))
+            yield pa.RecordBatch.from_arrays([pa.array([0, 1], pa.int32()), pa.array([k.tobytes() for k in keys], pa.binary()),
+                                              pa.array([v.astype("<f4").tobytes() for v in values], pa.binary())], names=["part", "keys", "differences"])
+
+    packed = counts.repartition(before).mapInArrow(work, "part int, keys binary, differences binary").collect()
+    return tuple(Spellings(np.frombuffer(b"".join(r["keys"] for r in packed if r["part"] == part), np.uint64),
+                           np.frombuffer(b"".join(r["differences"] for r in packed if r["part"] == part), "<f4")) for part in (0, 1))
 
 
 def score(df: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score") -> DataFrame:
