@@ -30,15 +30,19 @@ def _vocabulary_file(name: str) -> str:
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes every page to WARC archives, repeated payloads as revisits, and lists what the archives hold."""
+    """Writes every page to WARC archives, repeated payloads as revisits, and lists what the archives hold.
+
+    A page without an id gets a record named by its content, and a null page_id in the list.
+    """
     pages = _table(spark, folder, "pages").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     marked = warc.mark_revisits(pages, "page_id", "html")
     name = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
-    records = marked.select(name("page_id").alias("record_id"), name("refers_to").alias("refers_to"),
+    unnamed = F.concat(F.lit("urn:page:none-"), F.md5(F.concat_ws(" ", "url", "html")))
+    records = marked.select(F.coalesce(name("page_id"), unnamed).alias("record_id"), name("refers_to").alias("refers_to"),
                             F.col("url").alias("target_uri"), F.col("html").cast("binary").alias("payload"))
     store = session.work_dir(spark, "warc")
     read = warc.read_warc(spark, warc.write_warc(records, store), store, with_payload=False)
-    number = lambda c: F.substring_index(c, ":", -1).cast("long")
+    number = lambda c: F.substring_index(c, ":", -1).try_cast("long")
     return read.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                        number("refers_to").alias("refers_to"), "target_uri")
 
@@ -112,7 +116,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies it belongs to."""
-    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents")).select("doc_id", "class_id")
 
 
 def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,9 +169,11 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each group of near copies: that with the smallest id. Documents may lack an id or share one."""
+    row = lambda text_md5: F.concat_ws(" ", F.col("doc_id").cast("string"), text_md5).alias("row")
+    chosen = near_duplicates.near_duplicates(docs).where("first").select(row("text_md5"))
+    marked = docs.select(F.struct("*").alias("doc"), row(F.md5(F.coalesce("text", F.lit("")))))
+    return marked.join(chosen, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

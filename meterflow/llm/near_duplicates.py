@@ -15,13 +15,15 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from .. import session
 from .batches import append_columns, slices
 from .hashing import ODD, letters_of, mix, word_hashes
 
 SHINGLE = 5
+#: How many standard errors below the threshold a pair's estimated similarity may lie before the pair is given up.
+MARGIN = 5
 _LETTER = r"\w"
 
 
@@ -70,6 +72,24 @@ def multisets(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
     return [shingles(own) for own in word_hashes([(t or "").lower() for t in texts], letters_of(_LETTER))]
 
 
+def _promising(pairs: DataFrame, sketches: DataFrame, threshold: float, registers: int) -> DataFrame:
+    """The pairs (a, b) that their sketches, one byte of each register, do not show to be far below the threshold.
+
+    The share of equal bytes estimates the similarity from above. At MARGIN standard
+    errors, a pair in a million that lies exactly at the threshold is lost.
+    """
+    joined = (pairs.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
+              .join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), "b"))
+    least = registers * threshold - MARGIN * (registers * threshold * (1 - threshold)) ** 0.5
+
+    def check(batches):
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, registers) for column in batch.columns[2:])
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= least))
+
+    return joined.select("a", "b", "sketch_a", "sketch_b").mapInArrow(check, "a long, b long")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     joined = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
               .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
@@ -145,8 +165,29 @@ def components(edges: DataFrame) -> DataFrame:
         turn += 1
 
 
-def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
-    """One row per document: id and class_id, the smallest id of its group of near copies (its own if it has none).
+def _nodes(signed: DataFrame) -> DataFrame:
+    """(key, id, row_id) of every distinct text: a number of its own, and the smallest id of a row that holds it.
+
+    The number is the smallest id that names this text only. A text without such
+    an id gets one from 2**62 up, made from its key.
+    """
+    unclear = (signed.where("id IS NOT NULL").groupBy("id").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+               .where("low < high").select("id", F.lit(True).alias("unclear")))
+    own = F.when(F.col("unclear").isNull(), F.col("id"))
+    return (signed.select("id", "key").join(unclear, "id", "left").groupBy("key")
+            .agg(F.min(own).alias("own"), F.min(F.coalesce("id", F.lit(0))).alias("row_id"))
+            .select("key", F.coalesce("own", F.shiftrightunsigned(F.xxhash64("key"), 2) + (1 << 62)).alias("id"), "row_id"))
+
+
+def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = 0.8, bands: int = 25, rows: int = 7) -> DataFrame:
+    """One row per document: id, class_id, text_md5 and first.
+
+    class_id is the smallest id of the group of near copies (the document's own
+    if it has none), and first tells whether the row holds the text that stands
+    for the group. Every row counts, with or without an id. An id that names
+    several texts names no group; a group of only such ids, or of null ids, gets a
+    class_id from 2**62 up, made from its text. Rows that repeat both id and text
+    are alike in all columns.
 
     Equal texts are reduced to one before anything else. Texts that share a band
     are compared with the text that shares most bands with others there, and,
@@ -155,23 +196,26 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", thres
     several classes in one band, every pair of them that can reach the threshold
     is compared too, so no link between texts that share a band is missed. Only
     pairs whose multisets overlap by the threshold are linked. Ids are whole
-    numbers; rows with a null id are left out. Null and empty texts are equal;
-    texts without a word have no near copies but equal ones.
+    numbers. Null and empty texts are equal; texts without a word have no near
+    copies but equal ones.
     """
     spark, folder = df.sparkSession, session.work_dir(df.sparkSession, "near_duplicates")
-    docs = df.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    docs = df.select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("key", F.unhex(F.md5("text")))
 
     def sign(texts: list) -> list[list]:
         found = multisets(texts)
         registers = signatures(found, bands * rows).reshape(len(texts), bands, rows)
+        sketches = (mix(registers.view(np.uint64)) & np.uint64(255)).astype(np.uint8)
         return [[[xxhash.xxh3_64_intdigest(r.tobytes(), seed=i) - (1 << 63) for i, r in enumerate(own)] if len(items) else []
-                 for (items, _), own in zip(found, registers)]]
+                 for (items, _), own in zip(found, registers)], [own.tobytes() for own in sketches]]
 
-    keyed = docs.withColumn("key", F.unhex(F.md5("text")))
-    append_columns(keyed, "text", [StructField("bands", ArrayType(LongType()))], lambda: sign).drop("text").write.parquet(f"{folder}/signatures")
+    append_columns(docs, "text", [StructField("bands", ArrayType(LongType())), StructField("sketch", BinaryType())],
+                   lambda: sign).drop("text").write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
-    first = signed.groupBy("key").agg(F.min("id").alias("same"))
-    distinct = signed.join(first.select(F.col("same").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    _nodes(signed).write.parquet(f"{folder}/nodes")
+    nodes = spark.read.parquet(f"{folder}/nodes")
+    one_row = signed.withColumn("row_id", F.coalesce("id", F.lit(0))).drop("id").join(nodes, ["key", "row_id"])
+    distinct = one_row.select("id", "bands", "sketch").dropDuplicates(["id"])
     placed = distinct.select("id", "bands", F.posexplode("bands").alias("at", "bucket")).select(
         "id", "bucket", F.element_at("bands", (F.col("at") + 1) % bands + 1).alias("next"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -183,21 +227,31 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", thres
     pairs = placed.join(leaders, "bucket").select("a", F.col("id").alias("b")).union(
         placed.join(others, ["bucket", "next"]).select("a", F.col("id").alias("b"))).where("a <> b")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs.write.parquet(f"{folder}/pairs")
+    sketches = distinct.select("id", "sketch")
+    _promising(pairs, sketches, threshold, bands * rows).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-    involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = docs.join(involved, "id", "left_semi")
-    linked = components(_verified(pairs, texts, threshold))
+    linked = components(_verified(pairs, _texts(docs, nodes, pairs), threshold))
     grouped = placed.where("n > 2").join(linked, "id", "left").select("id", "bucket", F.coalesce("class_id", "id").alias("class_id"))
     divided = grouped.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
     apart = grouped.join(divided, "bucket", "left_semi").select("id", "class_id").distinct()
     apart.write.parquet(f"{folder}/apart")
     apart = spark.read.parquet(f"{folder}/apart")
-    _overlapping(docs.join(apart, "id"), threshold, folder).write.parquet(f"{folder}/more_pairs")
-    more = _verified(spark.read.parquet(f"{folder}/more_pairs"), texts, threshold)
+    crowded = _texts(docs, nodes, apart.select(F.col("id").alias("a"), F.col("id").alias("b")))
+    _promising(_overlapping(crowded.join(apart, "id"), threshold, folder), sketches, threshold, bands * rows).write.parquet(f"{folder}/more_pairs")
+    more = spark.read.parquet(f"{folder}/more_pairs")
+    more = _verified(more, _texts(docs, nodes, more), threshold)
     joined = components(more.join(apart.toDF("a", "class_a"), "a").join(apart.toDF("b", "class_b"), "b").select(
         F.col("class_a").alias("a"), F.col("class_b").alias("b")))
     linked = (linked.select("id", "class_id").union(apart.join(linked, "id", "left_anti").select("id", "class_id"))
               .join(joined.toDF("class_id", "wider"), "class_id", "left").select("id", F.coalesce("wider", "class_id").alias("class_id")))
-    classes = first.join(linked, first.same == linked.id, "left").select("key", F.coalesce("class_id", "same").alias("class_id"))
-    return signed.select("id", "key").join(classes, "key").select(F.col("id").alias(id), "class_id")
+    classes = nodes.join(linked, "id", "left").select("key", "row_id", "id", F.coalesce("class_id", "id").alias("class_id"))
+    first = (F.col("node") == F.col("class_id")) & (F.coalesce("id", F.lit(0)) == F.col("row_id"))
+    return signed.select("id", "key").join(classes.withColumnRenamed("id", "node"), "key").select(
+        F.col("id").alias(id), "class_id", F.lower(F.hex("key")).alias("text_md5"), first.alias("first"))
+
+
+def _texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(id, text) of the distinct texts that pairs (a, b) name, each once, however many documents hold it."""
+    wanted = nodes.join(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "id")
+    return (docs.withColumn("row_id", F.coalesce("id", F.lit(0))).drop("id").join(wanted, ["key", "row_id"])
+            .dropDuplicates(["key", "row_id"]).select("id", "text"))

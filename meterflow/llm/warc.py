@@ -35,7 +35,8 @@ def digest(payload: bytes) -> str:
 def mark_revisits(pages: DataFrame, record_id: str, payload: str, min_bytes: int = 0) -> DataFrame:
     """Adds `refers_to`: of rows with equal payloads of at least min_bytes, all but that with the largest id refer to it.
 
-    Rows that repeat id and payload are all responses. Equal payloads are
+    Rows that repeat id and payload are all responses. A row without an id refers
+    to an equal one that has an id, if there is any. Equal payloads are
     counted before they are shuffled, so a payload that fills a third of the
     table is no hot group; the join back can be split.
     """
@@ -43,7 +44,7 @@ def mark_revisits(pages: DataFrame, record_id: str, payload: str, min_bytes: int
     groups = (pages.where(F.octet_length(payload) >= min_bytes).groupBy(key.alias("_digest"))
               .agg(F.max(record_id).alias("_last"), F.count("*").alias("_n")).where("_n > 1").drop("_n"))
     joined = pages.withColumn("_digest", key).join(groups, "_digest", "left")
-    return joined.withColumn("refers_to", F.when(F.col("_last") != F.col(record_id), F.col("_last"))).drop("_digest", "_last")
+    return joined.withColumn("refers_to", F.when(~F.col("_last").eqNullSafe(F.col(record_id)), F.col("_last"))).drop("_digest", "_last")
 
 
 def _record(record_id: str, refers_to: str | None, uri: str | None, payload: bytes) -> bytes:
