@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_BLANKS = " \t\r\f\v\u00a0\u3000"
+
+
+def _has_text(line: Column) -> Column:
+    return F.trim(line, F.lit(_BLANKS)) != ""
+
 
 def drop_boilerplate_lines(df: DataFrame, site: str, page: str, text: str = "text", max_ratio: float = 0.0005,
                            min_pages: int = 3) -> DataFrame:
@@ -14,25 +20,24 @@ def drop_boilerplate_lines(df: DataFrame, site: str, page: str, text: str = "tex
     lost with its last copy, however many pages repeat it. Blank lines stay. A
     line counts once per page, and needs min_pages pages, which alone decides on
     small sites; the ratio keeps chance repeats of a very large site. Pages
-    without a site form one site. A null text stays null.
+    without a site form one site. A null text stays null. Other columns may have
+    any name; an older `lines_dropped` is replaced.
 
-    Lines travel as 64-bit hashes and are counted before the shuffle. A site has
-    at most (lines per page / max_ratio) boilerplate lines, so they are gathered
-    in one map per site; its join to the pages can be split where one site is hot.
+    Lines travel as 64-bit hashes and are counted before the shuffle. Each page
+    then gets the hashes that it has to drop, so a site's size burdens no task.
     """
-    name = F.coalesce(F.col(site).cast("string"), F.lit(""))
-    lines = df.select(name.alias("_site"), F.col(page).alias("_page"),
-                      F.explode(F.array_distinct(F.split(text, "\n"))).alias("_line")).where(F.trim("_line") != "")
-    counts = lines.groupBy("_site", F.xxhash64("_line").alias("_hash")).agg(
-        F.count("*").alias("_pages"), F.min("_page").alias("_first"))
-    totals = df.groupBy(name.alias("_site")).agg(F.count("*").alias("_total"))
-    repeated = (counts.where(F.col("_pages") >= min_pages).join(totals, "_site")
-                .where(F.col("_pages") > max_ratio * F.col("_total")))
-    per_site = repeated.groupBy("_site").agg(F.map_from_entries(F.collect_list(F.struct("_hash", "_first"))).alias("_bad"))
-    joined = df.withColumn("_site", name).join(per_site, "_site", "left")
-    kept = F.filter(F.split(text, "\n"), lambda line: F.coalesce(
-        (F.trim(line) == "") | F.col("_bad")[F.xxhash64(line)].eqNullSafe(F.col(page)) | F.col("_bad")[F.xxhash64(line)].isNull(), F.lit(True)))
-    out = joined.withColumn("_kept", F.when(F.col("_bad").isNotNull(), kept))
-    return (out.withColumn("lines_dropped", F.coalesce(F.size(F.split(text, "\n")) - F.size("_kept"), F.lit(0)))
-            .withColumn(text, F.when(F.col("_kept").isNull(), F.col(text)).otherwise(F.array_join("_kept", "\n")))
-            .select(*[F.col(c) for c in df.columns if c != "lines_dropped"], "lines_dropped"))
+    name, lines = F.coalesce(F.col(site).cast("string"), F.lit("")), F.split(F.col(text), "\n")
+    held = df.select(name.alias("site"), F.col(page).alias("page"), F.explode(
+        F.array_distinct(F.transform(F.filter(lines, _has_text), lambda line: F.xxhash64(line)))).alias("line"))
+    totals = df.groupBy(name.alias("site")).agg(F.count("*").alias("total"))
+    repeated = (held.groupBy("site", "line").agg(F.count("*").alias("pages"), F.min("page").alias("first"))
+                .where(F.col("pages") >= min_pages).join(totals, "site").where(F.col("pages") > max_ratio * F.col("total")))
+    dropped = (held.join(repeated.select("site", "line", "first"), ["site", "line"]).where(~F.col("page").eqNullSafe(F.col("first")))
+               .groupBy(F.col("site").alias("on_site"), F.col("page").alias("on_page")).agg(F.collect_set("line").alias("gone")))
+    rows = df.select(F.struct("*").alias("row"), name.alias("site"), F.col(page).alias("page"), lines.alias("lines"))
+    joined = rows.join(dropped, (F.col("site") == F.col("on_site")) & F.col("page").eqNullSafe(F.col("on_page")), "left")
+    kept = F.filter("lines", lambda line: ~(_has_text(line) & F.array_contains("gone", F.xxhash64(line))))
+    out = joined.select("row", "gone", F.size("lines").alias("before"), F.when(F.col("gone").isNotNull(), kept).alias("kept"))
+    cleaned = F.when(F.col("kept").isNull(), F.col("row")[text]).otherwise(F.array_join("kept", "\n"))
+    return out.select(*[cleaned.alias(c) if c == text else F.col("row")[c].alias(c) for c in df.columns if c != "lines_dropped"],
+                      F.when(F.col("kept").isNull(), 0).otherwise(F.col("before") - F.size("kept")).alias("lines_dropped"))
