@@ -7,10 +7,10 @@ forward pass over its letters; a text's is the product over its words.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
@@ -18,9 +18,9 @@ from pyspark.sql.types import DoubleType, StringType, StructField
 from .batches import Remembered, append_columns
 from .hashing import ODD, spelling_hashes
 
-_LETTERS = re.compile(r"[^\W\d_]+")
-_LONGEST_PIECE = 12
-_LONGEST_RUN = 40  # a longer run of letters is scored in parts
+_LETTERS = regex.compile(r"\p{L}+")
+_LONGEST_PIECE = 16
+_LONGEST_RUN = 40  # a longer run of letters is counted and scored in parts
 _ONE = np.uint64(1)
 
 
@@ -99,8 +99,10 @@ def train(labelled: DataFrame, vocabulary: list[str], text: str = "text", lang:
     languages = sorted(sizes)
     share = spark.createDataFrame([(k, min(1.0, max_rows / n)) for k, n in sizes.items()], "lang string, share double")
     rows = rows.join(F.broadcast(share), "lang").where(F.pmod("h", F.lit(1000003)) < F.col("share") * 1000003)
-    words = (rows.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("w")).where("w <> ''")
-             .groupBy("lang", F.concat(F.lit("▁"), F.substring("w", 1, _LONGEST_RUN)).alias("w")).count())
+    runs = rows.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("run")).where("run <> ''")
+    part = F.explode(F.sequence(F.lit(1), F.length("run"), F.lit(_LONGEST_RUN)))
+    words = (runs.select("lang", "run", part.alias("at"))
+             .groupBy("lang", F.concat(F.lit("▁"), F.substring(F.col("run"), F.col("at"), F.lit(_LONGEST_RUN))).alias("w")).count())
     known = {piece: i for i, piece in enumerate(vocabulary) if piece and len(piece) <= _LONGEST_PIECE}
     column = {language: i for i, language in enumerate(languages)}
     by_length: dict[int, list[tuple]] = {}
