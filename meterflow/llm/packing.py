@@ -14,7 +14,7 @@ import bisect
 from collections import defaultdict
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import session
@@ -102,12 +102,13 @@ def pack(pieces: DataFrame, capacity: int = 2048, buckets: int = 64) -> DataFram
 
     The pieces are written once to the shared work folder, so that counting and
     placing see the same rows even if executors are lost. Pieces of one length
-    are numbered bucket by bucket: a length that fills a third of the table
-    still spreads over many tasks.
+    are numbered bucket by bucket, in the order of their columns: a length that
+    fills a third of the table still spreads over many tasks, and whole sequences,
+    which are most pieces of long documents, over `buckets` times as many.
     """
     spark = pieces.sparkSession
     folder = session.work_dir(spark, "packing")
-    key = F.pmod(F.xxhash64(*[c for c in pieces.columns]), F.lit(buckets))
+    key = F.pmod(F.xxhash64(*[c for c in pieces.columns]), F.when(F.col("length") == capacity, buckets ** 2).otherwise(buckets))
     pieces.withColumn("_bucket", key).write.parquet(folder)
     kept = spark.read.parquet(folder)
     counted = [(r["length"], r["_bucket"], r["count"]) for r in kept.groupBy("length", "_bucket").count().collect()]
@@ -131,7 +132,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, buckets: int = 64) -> DataFram
             at += 1
         rows.append((length, bucket, before, met))
     table = spark.createDataFrame(rows, "length long, _bucket long, _before long, _runs array<struct<rank:long,n:long,first:long,offset:long>>")
-    numbered = kept.selectExpr("*", "row_number() OVER (PARTITION BY length, _bucket ORDER BY length) - 1 AS _rank")
+    numbered = kept.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_bucket").orderBy(*pieces.columns)) - 1)
     rank = F.col("_before") + F.col("_rank")
     run = F.element_at(F.filter("_runs", lambda r: (r["rank"] <= rank) & (rank < r["rank"] + r["n"])), 1)
     return (numbered.join(table, ["length", "_bucket"]).withColumn("_run", run)

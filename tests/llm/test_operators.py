@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 
 from meterflow import session
-from meterflow.llm import byte_bpe, imatch, language, line_dedup, near_duplicates, packing, quality, toxicity, url_rules, warc
+from meterflow.llm import byte_bpe, imatch, jobs, labelled, language, line_dedup, near_duplicates, packing, quality, toxicity, url_rules, warc
 
 TEXTS = [None, "", " ", "a\n\n b", "don't  stop\t2024!", "é\x85\x1c x", "word " * 3000, "aaaaaaa", " " * 60_000 + "a"]
 
@@ -187,3 +187,57 @@ def test_url_rules_listed_and_mined(spark):
     pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(assert_rows)], "page_id long, url string")
     out = url_rules.judge(pages, listed, url_rules.mine(labelled)).orderBy("page_id").collect()
     assert [r.verdict for r in out] == [v for _, v in assert_rows]
+
+
+def test_blank_lines_with_carriage_returns_stay_and_own_columns_are_kept(spark):
+    rows = [(i, "s", f"own {i}\r\n\r\n\t\r\nfooter\r", "mine") for i in range(5)] + [(None, "s", "footer\r", "mine")] * 2
+    df = spark.createDataFrame(rows, "id long, site string, text string, gone string")
+    out = line_dedup.drop_boilerplate_lines(df, "site", "id").collect()
+    assert sorted(r.text for r in out) == ["", ""] + ["own 0\r\n\r\n\t\r\nfooter\r"] + [f"own {i}\r\n\r\n\t\r" for i in range(1, 5)]
+    assert {r.gone for r in out} == {"mine"} and line_dedup.drop_boilerplate_lines(df.where("false"), "site", "id").count() == 0
+
+
+def test_documents_without_an_id_or_with_a_shared_one_are_not_lost(spark):
+    a, b, c = (" ".join(words(i, 60)) for i in range(3))
+    rows = [(5, a), (5, b), (6, a), (7, b), (None, c), (None, c), (None, a), (8, c + " more"), (9, None), (None, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [r.text for r in jobs.keep_one_of_each(spark, df, "").collect()]
+    assert len(kept) == 4 and {a, b} < set(kept) and (c in kept) != (c + " more" in kept)
+    found = near_duplicates.near_duplicates(df).collect()
+    assert len(found) == len(rows) and len({r.class_id for r in found}) == 4
+    assert {r.class_id for r in found if r.doc_id in (6, 7, 8, 9)} == {6, 7, 8, 9}
+
+
+def test_training_rows_are_the_labelled_ones_of_both_classes(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(3000)] + [(None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(2000)] * 2 + [(None, 1), (2500, None)], "doc_id long, toxic int")
+    found = labelled.sample(docs, labels, "toxic", 400).collect()
+    assert sum(r.toxic for r in found) == 200 and 300 < sum(1 - r.toxic for r in found) < 500
+    assert all(r.toxic == (r.doc_id % 10 == 0) for r in found) and len({r.doc_id for r in found}) == len(found)
+    assert labelled.sample(docs, labels.where("false"), "toxic", 400).count() == 0
+
+
+def test_numbers_are_no_letters_and_long_runs_are_learned_whole(spark):
+    lines = [("a" * 45 + "the" * 20, "en"), ("a" * 45 + "und" * 20, "de")] * 20
+    model = language.train(spark.createDataFrame(lines, "text string, lang string"), ["the", "und", "a", "t", "h", "e", "u", "n", "d"])
+    asked = spark.createDataFrame([("\u00bd",), ("\u2460 \u00b2",), ("the",), ("und",)], "text string")
+    assert [r.lang_pred for r in language.identify(asked, model).collect()] == ["und", "und", "en", "de"]
+
+
+def test_pages_without_an_id_are_archived(spark, tmp_path):
+    rows = [(1, "u", "same"), (2, "u", "same"), (None, "u", "same"), (None, "v", "own"), (3, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = sorted(((r.page_id or 0, r.record_type, r.refers_to) for r in jobs.archive_pages(spark, str(tmp_path)).collect()), key=str)
+    assert found == [(0, "response", None), (0, "revisit", 2), (1, "revisit", 2), (2, "response", None), (3, "response", None)]
+
+
+def test_packed_pieces_have_no_gap_and_lose_no_token(spark):
+    texts = [None, "", "word " * 5000] + [" ".join(words(i, i % 90)) for i in range(200)] + ["same text"] * 50
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, _bucket string")
+    rows, filled = jobs.pack_documents(spark, docs, "").collect(), {}
+    for r in rows:
+        filled.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for own in filled.values():
+        assert [at for at, _ in sorted(own)] == np.cumsum([0] + [n for _, n in sorted(own)])[:-1].tolist() and sum(n for _, n in own) <= 2048
+    assert {r.doc_id for r in rows} == set(range(len(texts)))
+    assert len(filled) <= sum(r.length for r in rows) / 2048 * 1.1 + 1
