@@ -230,16 +230,16 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", thres
     sketches = distinct.select("id", "sketch")
     _promising(pairs, sketches, threshold, bands * rows).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-    linked = components(_verified(pairs, _texts(docs, nodes, pairs), threshold))
+    linked = components(_verified(pairs, _texts(docs, nodes, pairs, f"{folder}/texts"), threshold))
     grouped = placed.where("n > 2").join(linked, "id", "left").select("id", "bucket", F.coalesce("class_id", "id").alias("class_id"))
     divided = grouped.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
     apart = grouped.join(divided, "bucket", "left_semi").select("id", "class_id").distinct()
     apart.write.parquet(f"{folder}/apart")
     apart = spark.read.parquet(f"{folder}/apart")
-    crowded = _texts(docs, nodes, apart.select(F.col("id").alias("a"), F.col("id").alias("b")))
+    crowded = _texts(docs, nodes, apart.select(F.col("id").alias("a"), F.col("id").alias("b")), f"{folder}/crowded")
     _promising(_overlapping(crowded.join(apart, "id"), threshold, folder), sketches, threshold, bands * rows).write.parquet(f"{folder}/more_pairs")
     more = spark.read.parquet(f"{folder}/more_pairs")
-    more = _verified(more, _texts(docs, nodes, more), threshold)
+    more = _verified(more, crowded, threshold)
     joined = components(more.join(apart.toDF("a", "class_a"), "a").join(apart.toDF("b", "class_b"), "b").select(
         F.col("class_a").alias("a"), F.col("class_b").alias("b")))
     linked = (linked.select("id", "class_id").union(apart.join(linked, "id", "left_anti").select("id", "class_id"))
@@ -250,8 +250,12 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", thres
         F.col("id").alias(id), "class_id", F.lower(F.hex("key")).alias("text_md5"), first.alias("first"))
 
 
-def _texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(id, text) of the distinct texts that pairs (a, b) name, each once, however many documents hold it."""
+def _texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
+    """(id, text) of the distinct texts that pairs (a, b) name, each once, however many documents hold it.
+
+    They are written to `path`, as each use would otherwise shuffle all documents again.
+    """
     wanted = nodes.join(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "id")
-    return (docs.withColumn("row_id", F.coalesce("id", F.lit(0))).drop("id").join(wanted, ["key", "row_id"])
-            .dropDuplicates(["key", "row_id"]).select("id", "text"))
+    (docs.withColumn("row_id", F.coalesce("id", F.lit(0))).drop("id").join(wanted, ["key", "row_id"])
+     .dropDuplicates(["key", "row_id"]).select("id", "text").write.parquet(path))
+    return docs.sparkSession.read.parquet(path)
